@@ -207,15 +207,13 @@ def heavy_jobs(checks: DataFrame, share: float = 0.0075) -> DataFrame:
     """Job codes holding at least ``share`` of the lines with a job.
 
     Counting per job is one partial aggregation (the hot job is combined
-    map-side), and the total comes from the same per-job counts.
+    map-side).  The line total is a single number fetched first; jobs are
+    then kept by comparing with it as a literal.
     """
-    per_job = checks.where(F.col("job").isNotNull()).groupBy("job").agg(F.count(F.lit(1)).alias("n"))
-    total = per_job.agg(F.sum("n").alias("total"))
-    return (
-        per_job.crossJoin(F.broadcast(total))
-        .where(F.col("n") >= F.col("total") * F.lit(share))
-        .select("job", F.col("n").cast("double").alias("lines_est"))
-    )
+    lines = checks.where(F.col("job").isNotNull())
+    total = lines.count()
+    per_job = lines.groupBy("job").agg(F.count(F.lit(1)).alias("n"))
+    return per_job.where(F.col("n") >= F.lit(total * share)).select("job", F.col("n").cast("double").alias("lines_est"))
 
 
 def _checks(spark: SparkSession, tables_dir: str) -> DataFrame:
