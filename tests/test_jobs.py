@@ -178,3 +178,30 @@ def test_line_numbers_survive_split_files(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {i: i + 1 for i in range(5000)}
+
+
+def test_revenue_forecast_one_row_per_series(spark, sf001):
+    from closebook.plans import forecast
+
+    rows = forecast.run_revenue_forecast(spark, sf001).collect()
+    keys = [(r.stream, r.line_of_bus) for r in rows]
+    assert len(keys) == len(set(keys)) > 0
+    assert {r.forecast_month for r in rows} == {"201701"}
+    assert all(r.forecast is not None and r.forecast >= 0 for r in rows)
+
+
+def test_fee_anomalies_flag_a_planted_outlier(spark):
+    from decimal import Decimal as D
+
+    from closebook import schemas
+    from closebook.plans import forecast
+
+    # Made-up pending lines: twenty alike, one booking ten times its revalued fee.
+    rows = [
+        (__import__("datetime").date(2016, 9, 30), 7000, f"{i}", "L1", "1", "Agent", "ACCT", "B", 20160901,
+         D("100"), D("10"), D("10"), D("100.00") if i else D("1000.00"), D("0"), D("0"))
+        for i in range(21)
+    ]
+    pending = spark.createDataFrame(rows, schemas.PEL_PENDING)
+    flagged = forecast.fee_anomalies(pending).collect()
+    assert [(r.lt, r.reason) for r in flagged] == [("0", "ratio_outlier")]
