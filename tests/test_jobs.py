@@ -205,3 +205,18 @@ def test_fee_anomalies_flag_a_planted_outlier(spark):
     pending = spark.createDataFrame(rows, schemas.PEL_PENDING)
     flagged = forecast.fee_anomalies(pending).collect()
     assert [(r.lt, r.reason) for r in flagged] == [("0", "ratio_outlier")]
+
+
+def test_payment_propensity_held_out_auc(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from closebook.plans import propensity
+
+    scores = propensity.run_payment_propensity(spark, sf001)
+    rows = scores.collect()
+    assert len({(r.snapshot_date, r.lt) for r in rows}) == len(rows) > 0
+    assert all(0.0 <= r.score <= 1.0 for r in rows)
+    labels = propensity.labelled(propensity.examples(read_table(spark, sf001, "pel_pending")), read_table(spark, sf001, "pel_checks"))
+    joined = scores.join(labels.select("snapshot_date", "lt", "label"), ["snapshot_date", "lt"])
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(joined)
+    assert auc >= 0.65
