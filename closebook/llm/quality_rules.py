@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm.common import WHITE_SPACE, read, words
+from closebook.llm.common import read, words
 
 #: Bit number -> rule name and the condition on the measurements that fails a document.
 RULES: dict[int, tuple[str, str]] = {
@@ -24,15 +24,16 @@ RULES: dict[int, tuple[str, str]] = {
     2: ("symbols_outnumber_words", "n_symbols > 2 * n_words"),
     3: ("long_words", "word_chars > 40 * n_words"),
     4: ("repeated_lines", "10 * n_dup_lines > 9 * n_lines"),
+    5: ("shouting", "n_exclaims > n_words"),
 }
 
 #: Policies by version: the rules that reject a document.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("few_words", "repeats_itself"),
-    "v1": ("few_words", "repeats_itself", "symbols_outnumber_words", "long_words", "repeated_lines"),
+    "v1": ("few_words", "repeats_itself", "symbols_outnumber_words", "long_words", "repeated_lines", "shouting"),
 }
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_exclaims", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
 def mask(policy: str) -> int:
@@ -57,10 +58,12 @@ def measured(docs: DataFrame, keys: list[str]) -> DataFrame:
         words(F.col("text")).alias("_w"),
         lines.alias("_l"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace(text, "[^!]+", "")).cast("long").alias("n_exclaims"),
     )
     hashed = split.select(
         *keys,
         "n_symbols",
+        "n_exclaims",
         F.size("_w").cast("long").alias("n_words"),
         F.aggregate("_w", F.lit(0).cast("long"), lambda a, w: a + F.length(w)).alias("word_chars"),
         F.size("_l").cast("long").alias("n_lines"),
