@@ -1,17 +1,17 @@
-"""Connected components of a bipartite graph with DataFrame joins.
-
-Nodes on the "hub" side (cases) carry a label, initially themselves.  Each
-round (1) gives every "spoke" node (item) the least label of its hubs,
-(2) gives every hub the least label among its spokes, and (3) shortcuts
-each label to its own label (pointer jumping), which roughly halves label
-chains per round.  Rounds repeat until no label changes; the result labels
-every component with its least hub.
-
-Every join is keyed by a node, so a hub with a huge number of edges is a
-skewed key that AQE's skew-join handling splits; the per-node minimums are
-partial aggregations combined map-side.  Each round's labels are written as
-a reliable checkpoint in the shared checkpoint folder, so lineage never
-grows with the number of rounds and a lost executor costs one round at most.
+"""Connected components with DataFrame joins.
+
+:func:`components` alternates two steps until nothing changes.  *Large star*
+links every larger neighbour of a node to the least node among the node and its
+neighbours; *small star* links the node and its smaller neighbours to the least
+of them.  Both keep the components as they are, and the number of rounds grows
+with the logarithm of the number of nodes whatever the shape of the graph: a
+long chain needs no more than a star.
+
+Least neighbours are partial aggregations combined map-side and are joined back
+by node, so a node with a huge number of edges is a skewed join key, which AQE
+splits, never one group.  Each round is written as a reliable checkpoint in the
+shared checkpoint folder: lineage never grows with the number of rounds and a
+lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -22,25 +22,40 @@ from pyspark.sql import functions as F
 from closebook.session import checkpoint_dir
 
 
-def hub_labels(edges: DataFrame, spoke: str = "spoke", hub: str = "hub", max_rounds: int = 64) -> DataFrame:
-    """(hub, label) with label the least hub of the hub's component; ``edges`` are distinct (spoke, hub) pairs."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select(F.col(spoke).alias("s"), F.col(hub).alias("h"))
-    labels = e.select(F.col("h")).distinct().withColumn("label", F.col("h")).checkpoint()
-    for _ in range(max_rounds):
-        spoke_min = e.join(labels, "h").groupBy("s").agg(F.min("label").alias("m"))
-        hub_min = e.join(spoke_min, "s").groupBy("h").agg(F.min("m").alias("m"))
-        hooked = labels.join(hub_min, "h", "left").select("h", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
-        parent = hooked.select(F.col("h").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "h", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "h").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("h").alias(hub), "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node on an edge; the component is its least node.
+
+    Edges with a null end are ignored.
+    """
+    checkpoint_dir(edges.sparkSession)
+    x, y = F.col(a), F.col(b)
+    ends = edges.where(x.isNotNull() & y.isNotNull())
+    alone = ends.where(x == y).select(x.alias("node"))
+    links = ends.where(x != y).select(F.greatest(x, y).alias("hi"), F.least(x, y).alias("lo")).distinct().checkpoint()
+    nodes = links.select(F.col("hi").alias("node")).union(links.select("lo")).union(alone).distinct()
+    state = None
+    while True:
+        both = links.union(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        least = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("m"))
+        large = both.where("lo > hi").join(least, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo")).distinct()
+        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = large.join(least, "hi").select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("m").alias("lo"))
+        links = small.distinct().checkpoint()
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return nodes.join(links, nodes["node"] == links["hi"], "left").select("node", F.coalesce("lo", "node").alias("component"))
+
+
+def hub_labels(edges: DataFrame, spoke: str = "spoke", hub: str = "hub") -> DataFrame:
+    """(hub, label) with label the least hub of the hub's component; ``edges`` are (spoke, hub) pairs.
+
+    Hubs of one spoke are linked to the spoke's least hub.
+    """
+    least = edges.groupBy(spoke).agg(F.min(hub).alias("_least"))
+    linked = edges.join(least, spoke).select(F.col("_least").alias("a"), F.col(hub).alias("b"))
+    return components(linked).select(F.col("node").alias(hub), F.col("component").alias("label"))
 
 
 def spoke_labels(edges: DataFrame, hubs: DataFrame, spoke: str = "spoke", hub: str = "hub") -> DataFrame:
