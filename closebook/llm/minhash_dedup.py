@@ -17,11 +17,11 @@ documents are linked when their sets' Jaccard similarity is at least 0.8.
    copied from.  Linked documents become components.
 5. In a short list, the pairs that lie in different components are compared too.  In
    a long list (thousands of edited copies) that would be too many, and is not
-   needed: a document that has less than 0.8 of its shingles in the pivot can only be
-   linked with a document that shares a shingle *outside* the pivot.  Members of long
-   lists are therefore posted again under their shingles outside the pivot, and the
-   few that lie almost wholly inside it under the pivot itself.  This is exact; no
-   pair is left out because a list is long.
+   needed.  Two linked sets x and y share at least 4/9 (|x| + |y|) shingles, so they
+   share one *outside* the pivot unless each has that many inside it.  Members of long
+   lists are therefore posted again under their shingles outside the pivot, and
+   compared through the pivot itself only where both have enough inside.  This is
+   exact; no pair is left out because a list is long.
 6. A pair counts when its signatures collide often enough and its full shingle sets,
    made from the whole texts again, are similar enough.
 
@@ -185,7 +185,7 @@ def colliding(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Per pair: ``linked``, and for pairs from long lists the values to post ``id`` under again."""
+    """Per pair: ``linked``, the shingles of ``id`` and those ``inside`` the pivot; from long lists also the values to post it under again."""
     pairs = materialise(pairs)
     few = pairs.count() <= SENT_PAIRS
     texts = docs.select("doc_id", "text")
@@ -202,29 +202,30 @@ def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 a, b = shingles(text), shingles(against)
                 inside = np.isin(a, b, assume_unique=True)
                 both = int(inside.sum())
-                again = None
-                if long:
-                    mark = np.uint64((pivot * 0x9E3779B97F4A7C15) % 2**64)
-                    again = (a[~inside] ^ mark).astype(np.int64).tolist()
-                    if 5 * both >= 4 * len(a):
-                        again.append(int(mark.astype(np.int64)))
-                out.append((doc, pivot, 100 * both >= 80 * (len(a) + len(b) - both), again))
-            yield pd.DataFrame(out, columns=["id", "pivot", "linked", "again"])
+                mark = np.uint64((pivot * 0x9E3779B97F4A7C15) % 2**64)
+                again = (a[~inside] ^ mark).astype(np.int64).tolist() if long else None
+                out.append((doc, pivot, 100 * both >= 80 * (len(a) + len(b) - both), again, both, len(a)))
+            yield pd.DataFrame(out, columns=["id", "pivot", "linked", "again", "inside", "size"])
 
     return (
         side("id", "text")
         .join(side("pivot", "against").drop("long"), ["id", "pivot"])
-        .mapInPandas(judged, "id long, pivot long, linked boolean, again array<long>")
+        .mapInPandas(judged, "id long, pivot long, linked boolean, again array<long>, inside long, size long")
     )
 
 
 def crossing(posts: DataFrame, parts: DataFrame) -> DataFrame:
-    """Distinct pairs that share a list but lie in different components."""
-    placed = posts.join(parts, posts["id"] == parts["node"], "left").select("token", "id", F.coalesce("component", "id").alias("part"))
+    """Distinct pairs that share a list but lie in different components.
+
+    ``posts`` has ``token``, ``id``, and ``inside`` and ``size`` where the list is that
+    of a pivot, else nulls.
+    """
+    placed = posts.join(parts, posts["id"] == parts["node"], "left").select("token", "id", "inside", "size", F.coalesce("component", "id").alias("part"))
     mixed = placed.groupBy("token").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b").select("token")
     placed = materialise(placed.join(mixed, "token"))
-    other = placed.select("token", F.col("id").alias("pivot"), F.col("part").alias("other"))
-    return placed.join(other, "token").where("part < other").select("id", "pivot").distinct().withColumn("long", F.lit(False))
+    other = placed.select("token", F.col("id").alias("pivot"), F.col("part").alias("other"), F.col("inside").alias("inside_2"), F.col("size").alias("size_2"))
+    possible = "part < other and (inside is null or 9 * least(inside, inside_2) >= 4 * (size + size_2))"
+    return placed.join(other, "token").where(possible).select("id", "pivot").distinct().withColumn("long", F.lit(False))
 
 
 def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -236,8 +237,12 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     first = materialise(compared(colliding(stars, sets), docs))
     links = first.where("linked").select("id", "pivot")
     parts = components(links, "id", "pivot")
-    again = first.where(F.col("again").isNotNull()).select(F.explode("again").alias("token"), "id")
-    rest = crossing(listed.where(~F.col("long")).select("token", "id").union(again), parts)
+    none = F.lit(None).cast("long")
+    members = first.where(F.col("again").isNotNull())
+    outside = members.select(F.explode("again").alias("token"), "id", none.alias("inside"), none.alias("size"))
+    within = members.where("5 * inside >= 4 * size").select(F.xxhash64("pivot").alias("token"), "id", "inside", "size")
+    short = listed.where(~F.col("long")).select("token", "id", none.alias("inside"), none.alias("size"))
+    rest = crossing(short.union(outside).union(within), parts)
     second = compared(colliding(rest, sets), docs).where("linked").select("id", "pivot")
     return components(links.union(second), "id", "pivot")
 
