@@ -36,7 +36,7 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 NEEDED = {"email": "@", "phone": "+"}
 #: Long random keys also count as known identifiers when they stand under a label.
 SECRET = r"^[0-9A-Fa-f]{32,}$"
-LABELLED = r"""(?<![\p{L}_-])([\p{L}][\p{L}_-]{1,29})\s?[:=]\s?["']?([^\s"',;|]*[0-9][^\s"',;|]*)"""
+LABELLED = r"""(?<![\p{L}_-])([\p{L}][\p{L}_-]{1,29})\s?[:=]\s?["']?(\+?[0-9][0-9 ().-]*[0-9](?![A-Za-z0-9])|[^\s"',;|]*[0-9][^\s"',;|]*)"""
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
 

@@ -127,7 +127,10 @@ def ablation(rows: DataFrame, policy: str = "v1") -> DataFrame:
 def keep_passing(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The rows of ``docs`` that pass ``policy``, with their own columns; one scan, no shuffle."""
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "text")
-    return ledger(held, ["_row"]).where(passes(policy)).select("_row.*")
+    # The row number keeps the optimiser from moving the condition below the measurements,
+    # which would work each of them out several times.
+    numbered = ledger(held, ["_row"]).withColumn("_at", F.monotonically_increasing_id())
+    return numbered.where(passes(policy) & (F.col("_at") >= 0)).select("_row.*")
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
