@@ -50,5 +50,10 @@ def inner_join_null_matching(left: DataFrame, right: DataFrame, key: str, bucket
 
 
 def without_keys(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """Rows of ``left`` whose key has no equal in ``right`` (NOT EXISTS; NULLs in right remove nothing)."""
-    return left.join(right.select(*on).where(F.coalesce(*[F.col(c).isNotNull() for c in on])), on, "left_anti")
+    """Rows of ``left`` whose key has no equal in ``right`` (NOT EXISTS; NULLs in right remove nothing).
+
+    The right keys are made distinct first: skew handling cannot split the right side
+    of an anti join, so a key on millions of rows must not reach it as such.
+    """
+    keys = right.select(*on).where(F.coalesce(*[F.col(c).isNotNull() for c in on])).distinct()
+    return left.join(keys, on, "left_anti")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.plans.metrics import operating_metrics_monthly
-from closebook.plans.revaluation import revalue
+from closebook.plans.revaluation import with_revaluation
 from closebook.policy import DEFAULT, Policy
 from closebook.sources.tables import read_table
 
@@ -23,18 +23,20 @@ def _month_index(month: F.Column) -> F.Column:
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 5, 2).cast("int") - 1
 
 
-def revenue_forecast(pel: DataFrame, mor: DataFrame, lcs: DataFrame, history_months: int = 12,
+def revenue_forecast(pel: DataFrame, mor: DataFrame, lcs: DataFrame, history_months: int | None = None,
                      policy: Policy = DEFAULT) -> DataFrame:
     """Next month's revenue per stream and line of business.
 
-    History is the last ``history_months`` months before the latest month in
-    the ledgers; a series with at least three months gets a linear trend
+    History is all months of the ledgers, or the last ``history_months`` of them; a
+    series with at least three months gets a linear trend
     (``regr_slope``/``regr_intercept``), otherwise its mean.
     """
     monthly = operating_metrics_monthly(pel, mor, lcs, policy).withColumn("m", _month_index(F.col("month")))
     # The latest month is one number, fetched from the (small) monthly totals.
     last_m = monthly.agg(F.max("m")).first()[0]
-    hist = monthly.where(F.col("m") > F.lit(last_m - history_months)).withColumn("last_m", F.lit(last_m))
+    hist = monthly.withColumn("last_m", F.lit(last_m))
+    if history_months:
+        hist = hist.where(F.col("m") > F.lit(last_m - history_months))
     y = F.col("revenue").cast("double")
     fit = hist.groupBy("stream", "line_of_bus", "last_m").agg(
         F.count(F.lit(1)).alias("months_used"),
@@ -64,7 +66,7 @@ def fee_anomalies(pending: DataFrame, threshold: float = 6.0, policy: Policy = D
     deviations (median absolute deviation, from approximate quantiles) from
     the peer median, or when it books a fee on a position revalued at zero.
     """
-    lines = revalue(pending, policy).withColumn(
+    lines = with_revaluation(pending.where(F.col("proc_fee").isNotNull()), policy).withColumn(
         "ratio", F.when(F.col("m2m") != 0, (F.col("proc_fee") / F.col("m2m")).cast("double"))
     )
     peer = ["snapshot_date", "ta_acct", "proc_fee_pct"]
@@ -77,7 +79,7 @@ def fee_anomalies(pending: DataFrame, threshold: float = 6.0, policy: Policy = D
     spread = F.greatest(F.col("peer_mad"), F.abs(F.col("peer_median")) * F.lit(0.01), F.lit(1e-9))
     score = F.abs(F.col("ratio") - F.col("peer_median")) / spread
     reason = (
-        F.when(F.col("m2m") == 0, F.lit("fee_on_zero_value"))
+        F.when((F.col("m2m") == 0) & (F.col("proc_fee") != 0), F.lit("fee_on_zero_value"))
         .when(score > F.lit(threshold), F.lit("ratio_outlier"))
     )
     return scored.select(

@@ -21,7 +21,7 @@ from closebook.functions.ids import digit_id
 from closebook.functions.periods import as_date
 from closebook.operators.snapshots import snapshot_calendar
 from closebook.session import checkpoint_dir
-from closebook.sources.tables import read_table
+from closebook.sources.tables import paths_like, read_table
 
 ATTRIBUTES = ["job", "case_number", "ta", "proc_fee"]
 STATE_SCHEMA = StructType([
@@ -78,24 +78,16 @@ class PendingStateTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
-
     def last_applied(self) -> date | None:
-        versions = self._versions()
-        if versions is None:
-            return None
-        return versions.agg(F.max("as_of")).first()[0]
+        """Date of the newest version that was written to its end; one cut off half-way does not count."""
+        done = paths_like(self.spark, f"{self.path}/as_of=*/_SUCCESS")
+        return max((date.fromisoformat(p.split("/as_of=")[-1].split("/")[0]) for p in done), default=None)
 
     def current(self) -> DataFrame:
-        versions = self._versions()
         last = self.last_applied()
-        if versions is None or last is None:
+        if last is None:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return versions.where(F.col("as_of") == F.lit(last)).select(*STATE_COLUMNS)
+        return self.spark.read.parquet(f"{self.path}/as_of={last.isoformat()}").select(*STATE_COLUMNS)
 
     def apply(self, snapshot: DataFrame, snapshot_date: date | str) -> bool:
         """Merge one snapshot; returns False (and changes nothing) if it is not after the last applied one."""

@@ -21,12 +21,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "closebook") -> SparkSession:
-    """Create (or reuse) a session with the library's recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "closebook") -> SparkSession:
+    """Create (or reuse) a session with the library's recommended settings.
+
+    The master and the number of shuffle partitions stay as the cluster or the caller
+    has set them unless they are given here.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 

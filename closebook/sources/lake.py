@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from closebook.functions.periods import as_date, month_end
 from closebook.session import checkpoint_dir
 from closebook.sources.sinks import write_partitioned_table
-from closebook.sources.tables import read_table
+from closebook.sources.tables import paths_like, read_table
 
 LAKE_COLUMNS = [
     "ledger", "lt", "case_number", "rev_amt", "submittal_dte", "job", "ta",
@@ -53,10 +53,8 @@ def sync_ledger_period(spark: SparkSession, rows: DataFrame, lake_dir: str, star
     start, end = as_date(start), as_date(end)
     fresh = rows.withColumn("month", F.date_format("submittal_dte", "yyyyMM"))
     if not _whole_months(start, end):
-        try:
-            existing = spark.read.parquet(lake_dir)
-        except Exception:
-            existing = None
+        stored = paths_like(spark, f"{lake_dir.rstrip('/')}/ledger=*")
+        existing = spark.read.parquet(lake_dir) if stored else None
         if existing is not None:
             months = [m for m in _months(start, end)]
             keep = existing.where(
@@ -65,7 +63,14 @@ def sync_ledger_period(spark: SparkSession, rows: DataFrame, lake_dir: str, star
             staging = f"{checkpoint_dir(spark).rstrip('/')}/lake-staging-{uuid.uuid4().hex}"
             fresh.select(*LAKE_COLUMNS, "month").unionByName(keep).write.parquet(staging)
             fresh = spark.read.parquet(staging)
-    write_partitioned_table(fresh.select(*LAKE_COLUMNS, "month"), lake_dir, ["ledger", "month"])
+    fresh = fresh.select(*LAKE_COLUMNS, "month")
+    filled = {(r["ledger"], str(r["month"])) for r in fresh.select("ledger", "month").distinct().collect()}
+    write_partitioned_table(fresh, lake_dir, ["ledger", "month"])
+    # A ledger without a row in a month of the period leaves no partition to write, so its old one is emptied.
+    for month in _months(start, end):
+        for path in paths_like(spark, f"{lake_dir.rstrip('/')}/ledger=*/month={month}"):
+            if (path.split("/ledger=")[-1].split("/")[0], month) not in filled:
+                fresh.drop("ledger", "month").limit(0).write.mode("overwrite").parquet(path)
 
 
 def _months(start: date, end: date) -> list[str]:

@@ -21,14 +21,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-class Ledger:
-    """The seven tables of one business, read lazily from ``tables_dir``."""
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match ``pattern``, by the file system that Spark itself uses.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.TABLES:
-            return read_table(self.spark, self.tables_dir, name)
-        raise AttributeError(name)
+    Whether something is stored is asked here and not learned from a failed read,
+    which could as well be a lost connection or an unreadable file.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(f.getPath()) for f in found or []]

@@ -220,3 +220,57 @@ def test_payment_propensity_held_out_auc(spark, sf001):
     joined = scores.join(labels.select("snapshot_date", "lt", "label"), ["snapshot_date", "lt"])
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(joined)
     assert auc >= 0.65
+
+
+def test_components_of_a_long_chain(spark):
+    """The least node sits at the far end of a chain in random order, the slowest case for passing labels on."""
+    import random
+
+    from closebook.operators.graph import components
+
+    order = list(range(1, 500))
+    random.Random(7).shuffle(order)
+    order.append(0)
+    edges = spark.createDataFrame(list(zip(order, order[1:], strict=False)) + [(900, 901), (950, 950)], "a long, b long")
+    got = {r.node: r.component for r in components(edges).collect()}
+    assert got == {**dict.fromkeys(order, 0), 900: 900, 901: 900, 950: 950}
+
+
+def test_unreadable_state_fails_and_half_versions_are_ignored(spark, sf0001, scratch):
+    path = os.path.join(scratch, "state")
+    table = pending_state.PendingStateTable(spark, path)
+    pending = read_table(spark, sf0001, "pel_pending")
+    first = pending.where("snapshot_date = date'2016-01-31'")
+    table.apply(first, "2016-01-31")
+    os.makedirs(os.path.join(path, "as_of=2016-02-29"))
+    assert str(table.last_applied()) == "2016-01-31"
+    for name in os.listdir(os.path.join(path, "as_of=2016-01-31")):
+        if name.startswith("part-"):
+            with open(os.path.join(path, "as_of=2016-01-31", name), "wb") as file:
+                file.write(b"not a table")
+    with pytest.raises(Exception):
+        table.apply(pending.where("snapshot_date = date'2016-02-29'"), "2016-02-29")
+    assert str(table.last_applied()) == "2016-01-31"
+
+
+def test_emptied_ledger_leaves_no_old_rows(spark, sf0001, scratch):
+    lake_dir = os.path.join(scratch, "lake")
+    lake.run_sync_ledger_period(spark, sf0001, "2016-06-01", "2016-06-30", lake_dir)
+    lake.run_sync_ledger_period(spark, sf0001, "2016-07-01", "2016-07-31", lake_dir)
+    july = lake.read_lake_period(spark, lake_dir, "2016-07-01", "2016-07-31").count()
+    ledgers = [read_table(spark, sf0001, t) for t in ("pel_submittals", "mor_submittals", "lcs_submittals_all")]
+    ledgers[1] = ledgers[1].limit(0)
+    rows = lake.ledger_period(spark, *ledgers, "2016-06-01", "2016-06-30")
+    lake.sync_ledger_period(spark, rows, lake_dir, "2016-06-01", "2016-06-30")
+    june = lake.read_lake_period(spark, lake_dir, "2016-06-01", "2016-06-30")
+    assert june.where("ledger = 'mor'").count() == 0 and june.count() == rows.count() > 0
+    assert lake.read_lake_period(spark, lake_dir, "2016-07-01", "2016-07-31").count() == july
+
+
+def test_anomaly_screen_sees_lines_booked_without_a_fee(spark, sf0001):
+    from closebook.plans.forecast import fee_anomalies
+
+    pending = read_table(spark, sf0001, "pel_pending").where("proc_fee > 0 and shares > 0 and strike > 0 and proc_fee_pct = 10")
+    one = pending.orderBy("snapshot_date", "lt").limit(1).withColumn("lt", F.lit("planted")).withColumn("proc_fee", F.lit(0).cast("decimal(18,2)"))
+    flagged = fee_anomalies(pending.unionByName(one.withColumn("shares", F.lit(5000).cast("decimal(14,4)"))))
+    assert flagged.where("lt = 'planted'").count() == 1
