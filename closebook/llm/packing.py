@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,12 @@ from closebook.llm.common import materialise, ranked, read
 
 END_ID = 1
 #: Words remembered by a Python worker before it starts anew; bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
+@lru_cache(maxsize=1)
 def token_bytes(vocabulary: str):
-    """A function from a text to its ids as little-endian 32-bit numbers.
+    """A function from a text to its ids as little-endian 32-bit numbers, kept by a Python worker from task to task.
 
     No token of these vocabularies crosses white space, so a text's ids are those
     of its words, and a word that was seen before needs no second encoding.
