@@ -27,6 +27,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -158,12 +159,18 @@ class Transducer:
         return raw.decode("utf-8", "replace").removeprefix(" " if self.prefix else "")
 
 
+@lru_cache(maxsize=1)
+def compiled(model: bytes) -> Transducer:
+    """The transducer of a model, kept by a Python worker from task to task."""
+    return Transducer(model)
+
+
 def tokenised(docs: DataFrame, model: bytes) -> DataFrame:
     """Per row: ``doc_id``, ``ids``, and whether decoding them gives the text again."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fst = Transducer(shared.value)
+        fst = compiled(shared.value)
         for batch in batches:
             ids = [fst.encode(t) for t in batch["text"]]
             back = [zlib.crc32(fst.decode(i).encode()) == zlib.crc32((t or "").replace(SPACE, " ").encode()) for i, t in zip(ids, batch["text"], strict=True)]
