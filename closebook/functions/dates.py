@@ -76,8 +76,9 @@ def file_name(path: Column) -> Column:
 
 
 def folder_month(source_file: Column) -> Column:
-    """The month folder of a check file: the path component after the year folder."""
-    return path_part(source_file, 2)
+    """The month folder of a check file: the folder after the year folder, NULL for a file outside one."""
+    parts = F.split(source_file, "/")
+    return F.when(F.size(parts) > 2, F.get(parts, 1))
 
 
 def name_date(source_file: Column, start: int = 3, length: int = 10) -> Column:

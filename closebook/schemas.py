@@ -139,7 +139,3 @@ CHECK_HEADERS: dict[str, str] = {
 # Identifier columns: all-digit values are stored without leading zeros, so
 # that `007` and `7` name the same item.
 DIGIT_ID_COLUMNS = ("lt", "report_no")
-
-
-def field_type(schema: StructType, name: str):
-    return schema[name].dataType

@@ -9,6 +9,7 @@ only that period's folder or partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Writer options that reproduce plain CSV: quote only where needed, keep
 # leading and trailing spaces, write NULL as an empty cell.
@@ -51,3 +52,13 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: list[str]) -
     """Write Parquet partitions, replacing only the partitions present in ``df``."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
     return path
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: list[str | None]) -> str:
+    """Replace the Parquet partitions ``values`` of ``column``; one that ``df`` has no rows for becomes empty."""
+    write_partitioned_table(df, path, [column])
+    filled = {r[0] for r in df.select(column).distinct().collect()}
+    for value in set(values) - filled:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        df.where(F.lit(False)).drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={folder}")
+    return path

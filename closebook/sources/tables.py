@@ -16,9 +16,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
     The scan is lazy: Catalyst prunes it to the columns a report uses and
     pushes the report's filters (snapshot date, submittal date, folder prefix)
-    into the Parquet reader.
+    into the Parquet reader.  Partition columns that the schema does not name
+    are left out.
     """
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    schema = schemas.TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
 
 
 def paths_like(spark: SparkSession, pattern: str) -> list[str]:

@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pyspark.sql.types import LongType, StructField, StructType
 
-from closebook.sources.ingest import CHECK_TABLE_COLUMNS, CHECK_TABLE_SCHEMA
-from closebook.streaming.common import check_file_stream, parse_batch, read_batches, start, write_batch
+from closebook.sources.ingest import CHECK_TABLE_SCHEMA, check_lines, dated, split_by_date
+from closebook.streaming.common import check_file_stream, read_batches, start, write_batch
 
 
 def start_check_ingest(spark: SparkSession, landing_root: str, table_dir: str, quarantine_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, bad = parse_batch(batch, landing_root)
+        good, bad = split_by_date(check_lines(batch, landing_root))
         write_batch(good, table_dir, batch_id, ["check_month"])
         write_batch(bad, quarantine_dir, batch_id)
 
@@ -31,4 +31,4 @@ def start_check_ingest(spark: SparkSession, landing_root: str, table_dir: str, q
 def read_check_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The check table as of the last committed batch."""
     schema = StructType(CHECK_TABLE_SCHEMA.fields + [StructField("batch_id", LongType())])
-    return read_batches(spark, table_dir, schema).select(*CHECK_TABLE_COLUMNS)
+    return dated(read_batches(spark, table_dir, schema))

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.plans.checks import CONTENT_COLUMNS
-from closebook.sources.csv_files import numbered_lines
-from closebook.sources.ingest import _check_cells
+from closebook.sources.ingest import check_lines
 from closebook.streaming.common import batch_path, check_file_stream, start, write_batch
 
 ARRIVAL = ["file_modified", "source_file", "source_row"]
@@ -41,8 +40,7 @@ def _same_content(a: str, b: str):
 def start_check_dedup(spark: SparkSession, landing_root: str, contents_dir: str, clean_dir: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _check_cells(numbered_lines(batch.withColumn("_mid", F.monotonically_increasing_id())), landing_root,
-                             64, as_given=True)
+        lines = check_lines(batch, landing_root, as_given=True)
         write_batch(batch_contents(lines), contents_dir, batch_id)
         mine = spark.read.parquet(batch_path(contents_dir, batch_id)).alias("m")
         earlier = spark.read.parquet(contents_dir).where(F.col("batch_id") < F.lit(batch_id)).alias("e")

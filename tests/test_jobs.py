@@ -173,11 +173,11 @@ def test_line_numbers_survive_split_files(spark, scratch):
         f.write("A\n" + "".join(f"{i}\n" for i in range(5000)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        lines = csv_files.numbered_lines(csv_files.raw_cells(spark, path, width=1))
-        got = {int(r._c0): r._line for r in lines.where("_line > 0").collect()}
+        rows = csv_files.aligned_rows(csv_files.text_lines(spark.read, path), {"A": "a"})
+        got = {int(r.a): r._row for r in rows.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert got == {i: i + 1 for i in range(5000)}
+    assert got == {i: i for i in range(5000)}
 
 
 def test_revenue_forecast_one_row_per_series(spark, sf001):
