@@ -22,7 +22,11 @@ documents are linked when their sets' Jaccard similarity is at least 0.8.
    lists are therefore posted again under their shingles outside the pivot, and
    compared through the pivot itself only where both have enough inside.  This is
    exact; no pair is left out because a list is long.
-6. A pair counts when its signatures collide often enough and its full shingle sets,
+6. A large family of copies meets again and again: its members share many lists, short
+   and long, with other pivots.  Every member of long lists therefore has a *home*, the
+   pivot of the largest family that it resembles.  Two members of one home are settled
+   there by step 5 and are not compared for any other list that they share.
+7. A pair counts when its signatures collide often enough and its full shingle sets,
    made from the whole texts again, are similar enough.
 
 Defined cases: texts without a word, and null texts, have an empty set and are
@@ -33,7 +37,7 @@ an id stay and are linked with nothing; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -131,26 +135,30 @@ def tokens(signatures: pd.Series) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def frequencies(sets: DataFrame) -> np.ndarray:
-    """How often the coordinate values of each hash bucket occur in all signatures; ``BUCKETS`` numbers."""
+def buckets(numbers: np.ndarray) -> np.ndarray:
+    return (numbers % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def frequencies(rows: DataFrame, column: str, numbers: Callable[[pd.Series], np.ndarray]) -> np.ndarray:
+    """How often the ``numbers`` of each hash bucket occur in all rows; ``BUCKETS`` counts."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             if len(batch):
-                total += np.bincount((tokens(batch["signature"]) % np.uint64(BUCKETS)).astype(np.int64).ravel(), minlength=BUCKETS)
+                total += np.bincount(buckets(numbers(batch[column])).ravel(), minlength=BUCKETS)
         at = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": at, "n": total[at]})
 
-    rows = sets.select("signature").mapInPandas(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.select(column).mapInPandas(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(BUCKETS, np.int64)
-    out[rows["bucket"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    out[found["bucket"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
     return out
 
 
 def postings(sets: DataFrame) -> DataFrame:
     """(token, id) of each set's rarest coordinate values, as many as the match threshold needs."""
-    counts = sets.sparkSession.sparkContext.broadcast(frequencies(sets))
+    counts = sets.sparkSession.sparkContext.broadcast(frequencies(sets, "signature", tokens))
     prefix = COORDINATES - MATCHES + 1
 
     def posted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,7 +166,7 @@ def postings(sets: DataFrame) -> DataFrame:
             if len(batch):
                 found = tokens(batch["signature"])
                 found.sort(axis=1)
-                often = counts.value[(found % np.uint64(BUCKETS)).astype(np.int64)]
+                often = counts.value[buckets(found)]
                 rarest = np.argsort(often, axis=1, kind="stable")[:, :prefix]
                 common = np.log(often + 1.0).mean(axis=1)
                 yield pd.DataFrame(
@@ -214,17 +222,62 @@ def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def crossing(posts: DataFrame, parts: DataFrame) -> DataFrame:
-    """Distinct pairs that share a list but lie in different components.
+def outside(members: DataFrame) -> DataFrame:
+    """(token, id, pivot) of the rarest shingles of each member outside its pivot.
+
+    Linked sets share at least four fifths of each, so of any part of a set that they
+    share something of, one shared shingle is among its rarest fifth of the set plus one.
+    """
+
+    def joined(again: pd.Series) -> np.ndarray:
+        return np.concatenate(again.to_numpy()).astype(np.int64).view(np.uint64)
+
+    counts = members.sparkSession.sparkContext.broadcast(frequencies(members, "again", joined))
+
+    def posted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rarest = []
+            for again, size in zip(batch["again"], batch["size"], strict=True):
+                found = np.asarray(again, np.int64)
+                order = np.lexsort((found, counts.value[buckets(found.view(np.uint64))]))
+                rarest.append(found[order[: size // 5 + 1]])
+            if rarest:
+                lengths = [len(r) for r in rarest]
+                yield pd.DataFrame({"token": np.concatenate(rarest), "id": np.repeat(batch["id"].to_numpy(), lengths), "pivot": np.repeat(batch["pivot"].to_numpy(), lengths)})
+
+    return members.select("id", "pivot", "again", "size").mapInPandas(posted, "token long, id long, pivot long")
+
+
+def homes(members: DataFrame) -> DataFrame:
+    """(member, home): of the pivots that hold two thirds of a document, else of all its pivots, the one with the most members."""
+    families = members.groupBy("pivot").agg(F.count("*").alias("n"))
+    best = F.struct((3 * F.col("inside") >= 2 * F.col("size")).alias("alike"), "n", "pivot")
+    return members.join(families, "pivot").groupBy(F.col("id").alias("member")).agg(F.max(best)["pivot"].alias("home"))
+
+
+def crossing(posts: DataFrame, parts: DataFrame, home: DataFrame) -> DataFrame:
+    """Distinct pairs that share a list, lie in different components and are not settled by a common home.
 
-    ``posts`` has ``token``, ``id``, and ``inside`` and ``size`` where the list is that
-    of a pivot, else nulls.
+    ``posts`` has ``token``, ``id``, the ``pivot`` whose members alone are in the list, if
+    any, and ``inside`` and ``size`` where the list is that of all its members, else nulls.
     """
-    placed = posts.join(parts, posts["id"] == parts["node"], "left").select("token", "id", "inside", "size", F.coalesce("component", "id").alias("part"))
-    mixed = placed.groupBy("token").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b").select("token")
-    placed = materialise(placed.join(mixed, "token"))
-    other = placed.select("token", F.col("id").alias("pivot"), F.col("part").alias("other"), F.col("inside").alias("inside_2"), F.col("size").alias("size_2"))
-    possible = "part < other and (inside is null or 9 * least(inside, inside_2) >= 4 * (size + size_2))"
+    elsewhere = F.when(~F.col("home").eqNullSafe(F.col("pivot")), F.col("home"))
+    placed = (
+        posts.join(parts, posts["id"] == parts["node"], "left")
+        .join(home, posts["id"] == home["member"], "left")
+        .select("token", "id", "inside", "size", F.coalesce("component", "id").alias("part"), elsewhere.alias("settled"))
+    )
+    lists = placed.groupBy("token").agg(
+        F.min("part").alias("a"), F.max("part").alias("b"), F.min("settled").alias("c"), F.max("settled").alias("d"), F.count_if(F.col("settled").isNull()).alias("free")
+    )
+    placed = materialise(placed.join(lists.where("a < b and (free > 0 or c < d)").select("token"), "token"))
+    other = placed.select(
+        "token", F.col("id").alias("pivot"), F.col("part").alias("other"), F.col("inside").alias("inside_2"), F.col("size").alias("size_2"), F.col("settled").alias("settled_2")
+    )
+    possible = (
+        "part < other and coalesce(settled != settled_2, true)"
+        " and (inside is null or 9 * least(inside, inside_2) >= 4 * (size + size_2))"
+    )
     return placed.join(other, "token").where(possible).select("id", "pivot").distinct().withColumn("long", F.lit(False))
 
 
@@ -239,10 +292,10 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     parts = components(links, "id", "pivot")
     none = F.lit(None).cast("long")
     members = first.where(F.col("again").isNotNull())
-    outside = members.select(F.explode("again").alias("token"), "id", none.alias("inside"), none.alias("size"))
-    within = members.where("5 * inside >= 4 * size").select(F.xxhash64("pivot").alias("token"), "id", "inside", "size")
-    short = listed.where(~F.col("long")).select("token", "id", none.alias("inside"), none.alias("size"))
-    rest = crossing(short.union(outside).union(within), parts)
+    beyond = outside(members).select("*", none.alias("inside"), none.alias("size"))
+    within = members.where("5 * inside >= 4 * size").select(F.xxhash64("pivot").alias("token"), "id", "pivot", "inside", "size")
+    short = listed.where(~F.col("long")).select("token", "id", none.alias("pivot"), none.alias("inside"), none.alias("size"))
+    rest = crossing(short.union(beyond).union(within), parts, materialise(homes(members)))
     second = compared(colliding(rest, sets), docs).where("linked").select("id", "pivot")
     return components(links.union(second), "id", "pivot")
 
