@@ -170,10 +170,10 @@ def postings(sets: DataFrame) -> DataFrame:
                 rarest = np.argsort(often, axis=1, kind="stable")[:, :prefix]
                 common = np.log(often + 1.0).mean(axis=1)
                 yield pd.DataFrame(
-                    {"token": np.take_along_axis(found, rarest, axis=1).astype(np.int64).ravel(), "id": np.repeat(batch["id"].to_numpy(), prefix), "common": np.repeat(common, prefix)}
+                    {"token": np.take_along_axis(found, rarest, axis=1).astype(np.int64).ravel(), "id": np.repeat(batch["id"].to_numpy(), prefix), "common": np.repeat(common, prefix), "size": np.repeat(batch["n_shingles"].to_numpy(), prefix)}
                 )
 
-    return sets.select("id", "signature").mapInPandas(posted, "token long, id long, common double")
+    return sets.select("id", "n_shingles", "signature").mapInPandas(posted, "token long, id long, common double, size long")
 
 
 def colliding(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def outside(members: DataFrame) -> DataFrame:
-    """(token, id, pivot) of the rarest shingles of each member outside its pivot.
+    """(token, id, pivot, size) of the rarest shingles of each member outside its pivot.
 
     Linked sets share at least four fifths of each, so of any part of a set that they
     share something of, one shared shingle is among its rarest fifth of the set plus one.
@@ -243,9 +243,9 @@ def outside(members: DataFrame) -> DataFrame:
                 rarest.append(found[order[: size // 5 + 1]])
             if rarest:
                 lengths = [len(r) for r in rarest]
-                yield pd.DataFrame({"token": np.concatenate(rarest), "id": np.repeat(batch["id"].to_numpy(), lengths), "pivot": np.repeat(batch["pivot"].to_numpy(), lengths)})
+                yield pd.DataFrame({"token": np.concatenate(rarest), "id": np.repeat(batch["id"].to_numpy(), lengths), "pivot": np.repeat(batch["pivot"].to_numpy(), lengths), "size": np.repeat(batch["size"].to_numpy(), lengths)})
 
-    return members.select("id", "pivot", "again", "size").mapInPandas(posted, "token long, id long, pivot long")
+    return members.select("id", "pivot", "again", "size").mapInPandas(posted, "token long, id long, pivot long, size long")
 
 
 def homes(members: DataFrame) -> DataFrame:
@@ -258,8 +258,9 @@ def homes(members: DataFrame) -> DataFrame:
 def crossing(posts: DataFrame, parts: DataFrame, home: DataFrame) -> DataFrame:
     """Distinct pairs that share a list, lie in different components and are not settled by a common home.
 
-    ``posts`` has ``token``, ``id``, the ``pivot`` whose members alone are in the list, if
-    any, and ``inside`` and ``size`` where the list is that of all its members, else nulls.
+    ``posts`` has ``token``, ``id``, the ``size`` of the set, the ``pivot`` whose members alone
+    are in the list, if any, and ``inside`` where the list is that of all its members, else null.
+    Sets of which one is smaller than four fifths of the other cannot be linked.
     """
     elsewhere = F.when(~F.col("home").eqNullSafe(F.col("pivot")), F.col("home"))
     placed = (
@@ -275,7 +276,7 @@ def crossing(posts: DataFrame, parts: DataFrame, home: DataFrame) -> DataFrame:
         "token", F.col("id").alias("pivot"), F.col("part").alias("other"), F.col("inside").alias("inside_2"), F.col("size").alias("size_2"), F.col("settled").alias("settled_2")
     )
     possible = (
-        "part < other and coalesce(settled != settled_2, true)"
+        "part < other and 5 * least(size, size_2) >= 4 * greatest(size, size_2) and coalesce(settled != settled_2, true)"
         " and (inside is null or 9 * least(inside, inside_2) >= 4 * (size + size_2))"
     )
     return placed.join(other, "token").where(possible).select("id", "pivot").distinct().withColumn("long", F.lit(False))
@@ -285,16 +286,16 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """(node, component) of the sets that are linked with another set."""
     posts = materialise(postings(sets))
     lists = posts.groupBy("token").agg(F.max(F.struct("common", "id"))["id"].alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    listed = materialise(posts.join(lists, "token").select("token", "id", "pivot", (F.col("n") > LONG).alias("long")))
+    listed = materialise(posts.join(lists, "token").select("token", "id", "size", "pivot", (F.col("n") > LONG).alias("long")))
     stars = listed.where("id != pivot").groupBy("id", "pivot").agg(F.max("long").alias("long"))
     first = materialise(compared(colliding(stars, sets), docs))
     links = first.where("linked").select("id", "pivot")
     parts = components(links, "id", "pivot")
     none = F.lit(None).cast("long")
     members = first.where(F.col("again").isNotNull())
-    beyond = outside(members).select("*", none.alias("inside"), none.alias("size"))
+    beyond = outside(members).select("token", "id", "pivot", none.alias("inside"), "size")
     within = members.where("5 * inside >= 4 * size").select(F.xxhash64("pivot").alias("token"), "id", "pivot", "inside", "size")
-    short = listed.where(~F.col("long")).select("token", "id", none.alias("pivot"), none.alias("inside"), none.alias("size"))
+    short = listed.where(~F.col("long")).select("token", "id", none.alias("pivot"), none.alias("inside"), "size")
     rest = crossing(short.union(beyond).union(within), parts, materialise(homes(members)))
     second = compared(colliding(rest, sets), docs).where("linked").select("id", "pivot")
     return components(links.union(second), "id", "pivot")
@@ -304,7 +305,7 @@ def group(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the least id of its group), ``kept``."""
     rows = materialise(sketches(docs))
     sets = materialise(
-        rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
+        rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     )
     parts = linked_sets(sets, docs)
     named = sets.join(parts, sets["id"] == parts["node"], "left").select("digest", F.coalesce("component", "id").alias("part"))
