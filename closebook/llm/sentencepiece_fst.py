@@ -37,8 +37,9 @@ from closebook.llm.common import read
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
-#: Words remembered by a Python worker before it starts anew; bounds its memory.
+#: Words, and characters in them, remembered by a Python worker before it starts anew; bounds its memory.
 REMEMBERED = 400_000
+REMEMBERED_CHARACTERS = 10_000_000
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
 
@@ -64,6 +65,7 @@ class Transducer:
         self.starts: dict[str, list[tuple[str, float]]] = {}
         self.free: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.characters = 0
 
     def made(self, piece: str) -> bool:
         """Whether merging can make the piece from its characters.
@@ -124,11 +126,13 @@ class Transducer:
         return out[::-1]
 
     def word(self, word: str) -> bytes:
-        """Ids of one word; a last character that no piece joins to the one before it is looked up alone."""
+        """Ids of one word; merging never crosses two characters that no piece joins, so the parts between them are looked up alone."""
         found = self.known.get(word)
         if found is None:
-            if len(word) > 1 and word[-2:] not in self.joined:
-                found = self.word(word[:-1]) + self.word(word[-1])
+            joined = self.joined
+            cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joined]
+            if cuts:
+                found = b"".join([self.word(word[a:b]) for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)])
             else:
                 ids = array("i")
                 for piece in self.path(word):
@@ -138,6 +142,7 @@ class Transducer:
                         ids.extend(self.bytes[b] for b in piece.encode("utf-8", "replace"))
                 found = ids.tobytes()
             self.known[word] = found
+            self.characters += len(word)
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -146,8 +151,9 @@ class Transducer:
             return b""
         words = WORD.findall(self.prefix + text.replace(" ", SPACE))
         known = self.known
-        if len(known) > REMEMBERED:
+        if len(known) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
             known.clear()
+            self.characters = 0
         for word in words:
             if word not in known:
                 self.word(word)

@@ -134,6 +134,20 @@ def test_tokens_equal_the_library_and_round_trip(docs):
     assert all(r.ids == library.encode(texts[r.doc_id] or "") for r in rows)
 
 
+def test_long_runs_without_a_space_have_the_tokens_of_the_library():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as file:
+        fst = sentencepiece_fst.Transducer(file.read())
+    rng = random.Random(5)
+    for characters in ("0123456789", "中国日本人的一是在不了有和", "ab1中"):
+        text = "".join(rng.choice(characters) for _ in range(5000))
+        assert list(struct.unpack(f"<{len(fst.encode(text)) // 4}i", fst.encode(text))) == library.encode(text)
+        assert fst.decode(fst.encode(text)) == text
+
+
 @pytest.mark.parametrize("operator", [packing.pack_documents, license_scan.scan])
 def test_empty_tables(docs, operator):
     assert operator(docs(["x"]).limit(0)).count() == 0
