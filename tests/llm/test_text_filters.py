@@ -57,6 +57,14 @@ def test_exact_groups_match_brute_force(docs):
     assert exact_dedup.drop_copies(docs(texts)).count() == len(groups)
 
 
+def test_one_row_stays_of_each_text_whatever_the_ids(spark):
+    rows = [(1, "a b"), (None, "ab"), (None, "only here"), (None, "nor there"), (2, "ab"), (2, "another text"), (3, "twice"), (3, "twice"), (None, "no id"), (None, "no id")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, "a b"), (None, "only here"), (None, "nor there"), (2, "another text"), (3, "twice"), (None, "no id")], key=str
+    )
+
+
 def edited(text, seed, share):
     rng = random.Random(seed)
     return " ".join(f"w{rng.random()}" if rng.random() < share else w for w in text.split())
