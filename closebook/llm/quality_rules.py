@@ -18,19 +18,22 @@ from pyspark.sql import functions as F
 from closebook.llm.common import read, words
 
 #: Bit number -> rule name and the condition on the measurements that fails a document.
+#: Bits 2 to 4 come from 354 labelled documents that pass bits 0 and 1.  All 27 bad ones have 0.37 symbols a word
+#: or more, and no good one has any.  The good ones have at most 6.0 characters a word and a third of their lines
+#: repeated; the limits are one and a half times that.
 RULES: dict[int, tuple[str, str]] = {
     0: ("few_words", "n_words < 50"),
     1: ("repeats_itself", "100 * n_repeat_words > 50 * n_words"),
-    2: ("symbols_outnumber_words", "n_symbols > 2 * n_words"),
-    3: ("long_words", "word_chars > 40 * n_words"),
-    4: ("repeated_lines", "10 * n_dup_lines > 9 * n_lines"),
+    2: ("many_symbols", "10 * n_symbols > 3 * n_words"),
+    3: ("long_words", "word_chars > 9 * n_words"),
+    4: ("repeated_lines", "2 * n_dup_lines > n_lines"),
     5: ("shouting", "n_exclaims > n_words"),
 }
 
 #: Policies by version: the rules that reject a document.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("few_words", "repeats_itself"),
-    "v1": ("few_words", "repeats_itself", "symbols_outnumber_words", "long_words", "repeated_lines", "shouting"),
+    "v1": ("few_words", "repeats_itself", "many_symbols", "long_words", "repeated_lines", "shouting"),
 }
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_exclaims", "n_lines", "n_dup_lines", "n_repeat_words"]

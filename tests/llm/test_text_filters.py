@@ -42,6 +42,19 @@ def test_policies_and_ablation_use_the_ledger(docs):
     assert effects["few_words"][0] == 8 and effects["repeats_itself"][1] == 1
 
 
+def test_labelled_documents_are_told_apart(spark, data_root):
+    """The limits were set on the labels of sf0.01; these are other documents."""
+    tables = f"{data_root}/sf0.1"
+    quality = {r.doc_id: r.quality for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
+    seen = {r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text").collect()}
+    held_out = spark.read.parquet(f"{tables}/documents.parquet").collect()
+    held_out = spark.createDataFrame([(r.doc_id, r.text) for r in held_out if r.doc_id in quality and r.text not in seen], "doc_id long, text string")
+    base, full = quality_rules.mask("base"), quality_rules.mask("v1")
+    verdicts = collections.Counter((quality[r.doc_id], r.fail_bits & full == 0) for r in quality_rules.ledger(held_out).collect() if not r.fail_bits & base)
+    assert verdicts[1, True] > 1000 and verdicts[0, False] > 100
+    assert verdicts[1, False] == verdicts[0, True] == 0
+
+
 def test_exact_groups_match_brute_force(docs):
     texts = [*ODD, "a  b", "ab", "a\tb", "ab   "]
     groups = collections.defaultdict(list)
