@@ -1,6 +1,6 @@
 """Near-duplicate groups by an inverted join on MinHash signature coordinates.
 
-A document is its set of four-word shingles, with A-Z in lower case.  Two
+A document is its set of shingles of a few words (five by default), with A-Z in lower case.  Two
 documents are linked when their sets' Jaccard similarity is at least 0.8.
 
 1. Equal sets are found by a digest; one document stands for each set.
@@ -30,8 +30,9 @@ documents are linked when their sets' Jaccard similarity is at least 0.8.
    made from the whole texts again, are similar enough.
 
 Defined cases: texts without a word, and null texts, have an empty set and are
-linked with nothing; rows that share an id count as one document; rows without
-an id stay and are linked with nothing; an empty table gives an empty result.
+linked with nothing; in :func:`group`, rows that share an id count as one document and
+rows without an id are linked with nothing; :func:`keep_one` judges such rows by their
+texts; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ from closebook.operators.graph import components
 
 COORDINATES = 128
 MATCHES = 86
-SHINGLE = 4
+#: Words in a shingle unless the caller says otherwise, and at most.
+SHINGLE, WIDEST = 5, 16
 BUCKETS = 1 << 18
 #: Lists with more documents than this are settled through their pivot.
 LONG = 50
@@ -59,9 +61,10 @@ SENT_PAIRS = 1_000_000
 _RANDOM = np.random.default_rng(20)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = int(_RANDOM.integers(1, 2**62)) * 2 + 1
-_PLACE = _RANDOM.integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACE = _RANDOM.integers(1, 2**63, 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTOR = _RANDOM.integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFT = _RANDOM.integers(1, 2**63, COORDINATES, dtype=np.uint64)
+_PLACE = np.concatenate((_PLACE, _RANDOM.integers(1, 2**63, WIDEST - 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)))
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
@@ -75,7 +78,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 class Shingler:
     """Hashes of the distinct shingles of a text, sorted; keeps the powers of its word hash."""
 
-    def __init__(self) -> None:
+    def __init__(self, width: int) -> None:
+        self.width = width
         self.up = self.down = np.zeros(0, np.uint64)
 
     def __call__(self, text: str | None) -> np.ndarray:
@@ -91,7 +95,7 @@ class Shingler:
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[raw] * self.up[: len(raw)], dtype=np.uint64)))
         word = (total[ends] - total[starts]) * self.down[starts]
         word ^= word >> np.uint64(29)
-        width = min(SHINGLE, len(word))
+        width = min(self.width, len(word))
         joined = np.full(len(word) - width + 1, width, np.uint64)
         for i in range(width):
             joined += word[i : len(word) - width + 1 + i] * _PLACE[i]
@@ -109,11 +113,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype("<u4")
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``digest`` of the set, ``signature``."""
 
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles = Shingler()
+        shingles = Shingler(width)
         for batch in batches:
             sets = [shingles(t) for t in batch["text"]]
             yield pd.DataFrame(
@@ -192,7 +196,7 @@ def colliding(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Per pair: ``linked``, the shingles of ``id`` and those ``inside`` the pivot; from long lists also the values to post it under again."""
     pairs = materialise(pairs)
     few = pairs.count() <= SENT_PAIRS
@@ -203,7 +207,7 @@ def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         return texts.join(wanted, F.col("doc_id") == F.col(end)).select("id", "pivot", "long", F.col("text").alias(name))
 
     def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles = Shingler()
+        shingles = Shingler(width)
         for batch in batches:
             out = []
             for doc, pivot, long, text, against in batch[["id", "pivot", "long", "text", "against"]].itertuples(index=False):
@@ -282,13 +286,13 @@ def crossing(posts: DataFrame, parts: DataFrame, home: DataFrame) -> DataFrame:
     return placed.join(other, "token").where(possible).select("id", "pivot").distinct().withColumn("long", F.lit(False))
 
 
-def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
+def linked_sets(sets: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """(node, component) of the sets that are linked with another set."""
     posts = materialise(postings(sets))
     lists = posts.groupBy("token").agg(F.max(F.struct("common", "id"))["id"].alias("pivot"), F.count("*").alias("n")).where("n > 1")
     listed = materialise(posts.join(lists, "token").select("token", "id", "size", "pivot", (F.col("n") > LONG).alias("long")))
     stars = listed.where("id != pivot").groupBy("id", "pivot").agg(F.max("long").alias("long"))
-    first = materialise(compared(colliding(stars, sets), docs))
+    first = materialise(compared(colliding(stars, sets), docs, width))
     links = first.where("linked").select("id", "pivot")
     parts = components(links, "id", "pivot")
     none = F.lit(None).cast("long")
@@ -297,17 +301,19 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     within = members.where("5 * inside >= 4 * size").select(F.xxhash64("pivot").alias("token"), "id", "pivot", "inside", "size")
     short = listed.where(~F.col("long")).select("token", "id", none.alias("pivot"), none.alias("inside"), "size")
     rest = crossing(short.union(beyond).union(within), parts, materialise(homes(members)))
-    second = compared(colliding(rest, sets), docs).where("linked").select("id", "pivot")
+    second = compared(colliding(rest, sets), docs, width).where("linked").select("id", "pivot")
     return components(links.union(second), "id", "pivot")
 
 
-def group(docs: DataFrame) -> DataFrame:
+def group(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the least id of its group), ``kept``."""
-    rows = materialise(sketches(docs))
+    if not 1 <= width <= WIDEST:
+        raise ValueError(f"a shingle has 1 to {WIDEST} words")
+    rows = materialise(sketches(docs, width))
     sets = materialise(
         rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     )
-    parts = linked_sets(sets, docs)
+    parts = linked_sets(sets, docs, width)
     named = sets.join(parts, sets["id"] == parts["node"], "left").select("digest", F.coalesce("component", "id").alias("part"))
     own = F.when(F.col("n_shingles") > 0, F.col("part"))
     return (
@@ -318,12 +324,26 @@ def group(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay: one document of each group, with its own columns."""
-    dropped = group(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+def keep_one(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
+    """The rows of ``docs`` that stay: one document of each group, with its own columns.
+
+    A row whose id is null or also that of another row gets a number made from its text
+    instead, above the usual ids, so that a document with an id of its own stays first.
+    """
+    shared = materialise(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select(F.col("doc_id").alias("_shared")))
+    if shared.isEmpty():
+        dropped = group(docs, width).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
+        return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    unclear = F.col("doc_id").isNull() | F.col("_shared").isNotNull()
+    number = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    numbered = docs.select(row, "doc_id", "text").join(shared.where("_shared is not null"), F.col("doc_id") == F.col("_shared"), "left")
+    numbered = numbered.select("_row", F.when(unclear, number).otherwise(F.col("doc_id")).alias("doc_id"), "text", unclear.alias("_unclear"))
+    dropped = group(numbered, width).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
+    kept = numbered.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return kept.where(~F.col("_unclear")).select("_row.*").union(kept.where("_unclear").dropDuplicates(["doc_id"]).select("_row.*"))
 
 
 def run_minhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one that stays."""
-    return group(read(spark, tables_dir, "documents"))
+    return group(read(spark, tables_dir, "documents"), width=4)

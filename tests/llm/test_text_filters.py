@@ -83,15 +83,15 @@ def edited(text, seed, share):
     return " ".join(f"w{rng.random()}" if rng.random() < share else w for w in text.split())
 
 
-@pytest.mark.parametrize("copies", [12, 130])
-def test_near_groups_match_all_pairs(docs, copies):
+@pytest.mark.parametrize(("copies", "width"), [(12, 4), (130, 4), (12, 5)])
+def test_near_groups_match_all_pairs(docs, copies, width):
     """With 130 edited copies the posting lists are long and are settled through their pivot."""
     base = prose(5, 150)
     texts = [*ODD, base, *[edited(base, i, 0.01 + 0.05 * (i % 5) / 5) for i in range(copies)], *[edited(base, i, 0.3) + prose(i, 40) for i in range(5)]]
     sets = []
     for t in texts:
         words = re.findall(rb"[^\x20\x09-\x0d]+", (t or "").encode().lower())
-        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     root = list(range(len(texts)))
 
     def find(x):
@@ -105,11 +105,22 @@ def test_near_groups_match_all_pairs(docs, copies):
             if a and 100 * both >= 80 * (len(a) + len(sets[j]) - both):
                 low, high = sorted((find(i), find(j)))
                 root[high] = low
-    rows = minhash_dedup.group(docs(texts)).collect()
+    rows = minhash_dedup.group(docs(texts), width).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), find(i)) for i, s in enumerate(sets)}
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_copies_go_by_five_words_and_row_by_row(spark):
+    base = prose(7, 200).split()
+    apart = " ".join("new" if i in (30, 70, 110, 150, 190) else w for i, w in enumerate(base))  # similarity 0.81 by four words, 0.77 by five
+    near = " ".join([*base[:-1], "end"])
+    rows = [(1, " ".join(base)), (2, apart), (3, near), (3, prose(8, 50)), (None, near + " now"), (None, prose(9, 50)), (4, prose(10, 50)), (4, prose(10, 50))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [rows.index(tuple(r)) for r in minhash_dedup.keep_one(table).collect()]
+    assert sorted(kept) == [0, 1, 3, 5, 6]
+    assert minhash_dedup.keep_one(table.where("doc_id < 3"), width=4).count() == 1
+
+
 #: Invented personal data; the card numbers only satisfy the check digit.
 PRIVATE = [
     None,
