@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import difflib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,6 +24,43 @@ from pyspark.sql import functions as F
 
 from closebook.llm.common import read
 
+#: The header of the GNU licenses; what stands before it names the program.
+GNU = (
+    "free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+    "either version {} of the License, or (at your option) any later version."
+)
+GNU_ONLY = "free software; you can redistribute it and/or modify it under the terms of the GNU {} version {} as published by the Free Software Foundation."
+GNU_LICENSES = [
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+]
+BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. "
+)
+BSD_ADVERTS = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization. "
+)
+BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission. "
+)
+BSD_END = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, "
+    "THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR "
+    "CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+    "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS "
+    "SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
 #: Public wording of license notices, by SPDX identifier.
 TEMPLATES: list[tuple[str, str]] = [
     ("MIT", "Released under the MIT License."),
@@ -54,11 +92,17 @@ TEMPLATES: list[tuple[str, str]] = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "Released under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *[(name, wording.format(title, version)) for name, title, version in GNU_LICENSES for wording in (GNU, GNU_ONLY)],
+    ("BSD-2-Clause", BSD_START + BSD_END),
+    ("BSD-3-Clause", BSD_START + BSD_NAMES + BSD_END),
+    ("BSD-4-Clause", BSD_START + BSD_ADVERTS + BSD_NAMES + BSD_END),
 ]
 #: Words that tell one license from another; a difference in one of them rejects a guess.
-TELLING = frozenset("mit apache gnu lesser affero mozilla bsd isc cc cc0 by sa nc nd clause public domain".split())
-SPEAKS = r"(?i)licen[sc]e|permission (?:is hereby|to use)|public domain|\bcc0\b"
+TELLING = frozenset("mit apache gnu lesser affero mozilla bsd isc cc cc0 by sa nc nd clause public domain library endorse advertising".split())
+SPEAKS = r"(?i)licen[sc]e|permission (?:is hereby|to use)|public domain|free software|redistributions? (?:and use|of source|in binary)|\bcc0\b"
 WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+[0-9]*")
+#: The number of an item in a list of conditions, which some copies of a text have and others not.
+ITEM = re.compile(r"(?<!version)(\n[^\w\n]*)[0-9]{1,2}[.)][ \t]+(?=[^\W\d_])")
 #: Blocks remembered by a Python worker, so that a notice that a third of all texts carry is compared once.
 REMEMBERED = 50_000
 
@@ -76,26 +120,32 @@ class Scanner:
         self.known: dict[str, list[tuple[str, int, int]]] = {}
 
     def blocks(self, text: str) -> Iterator[tuple[int, str]]:
-        """(start, block): runs of lines in license wording around a line that speaks of a license."""
-        at, first, held, speaks = 0, 0, [], False
+        """(start, block): runs of lines in license wording around a line that speaks of a license.
+
+        Blank lines, bare comment marks and short ends of sentences between such lines belong to the block.
+        """
+        at, first, held, between, speaks = 0, 0, [], [], False
         for line in [*text.split("\n"), ""]:
             words = WORD.findall(line.lower()) if len(line) < 4000 else []
             named = bool(re.search(SPEAKS, line))
             if named or (len(words) > 2 and 10 * sum(w in self.vocabulary for w in words) >= 7 * len(words)):
                 first = first if held else at
-                held.append(line)
-                speaks = speaks or named
+                held += [*between, line]
+                between, speaks = [], speaks or named
+            elif held and at + len(line) < len(text) and len(line) < 4000 and len(words) <= 2 and self.vocabulary.issuperset(words):
+                between.append(line)
             else:
                 if speaks:
                     yield first, "\n".join(held)
-                held, speaks = [], False
+                held, between, speaks = [], [], False
             at += len(line) + 1
 
     def notices(self, block: str) -> list[tuple[str, int, int]]:
         """(license, bytes saved, words that differ) of the confirmed notices of a block, best first."""
         if block in self.known:
             return self.known[block]
-        words = WORD.findall(block.lower())
+        words = WORD.findall(ITEM.sub(r"\1", block.lower()))
+        present = Counter(words)
         plain = " ".join(words).encode()
         alone = len(self.alone.compress(plain))
         ranked = sorted(((alone - len(c.compress(plain)), -i) for i, (_, _, c) in enumerate(self.templates)), reverse=True)
@@ -104,6 +154,9 @@ class Scanner:
             name, wording, _ = self.templates[-i]
             if saved <= 0 or name in found:
                 continue
+            absent = Counter(wording) - present
+            if 10 * absent.total() > 2 * len(wording) or any(w in TELLING or w[0].isdigit() for w in absent):
+                continue
             match = difflib.SequenceMatcher(None, wording, words, autojunk=False)
             parts = [m for m in match.get_matching_blocks() if m.size]
             if not parts:

@@ -3,6 +3,7 @@
 import collections
 import os
 import random
+import re
 import struct
 import zlib
 
@@ -120,6 +121,82 @@ def test_license_notices(docs):
     assert found == {0: "", 1: "MIT", 2: "Apache-2.0", 3: "CC-BY-NC-4.0", 4: "", 5: "", 6: "MIT"}
 
 
+BSD = """Copyright (c) 2019, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR
+A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+NAMES = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived
+   from this software without specific prior written permission.
+"""
+MIT = """MIT License
+
+Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY.
+"""
+GNU = """This {0} is free software{1} you can redistribute it and/or modify
+it under the terms of the GNU {2} as published by
+the Free Software Foundation, either version {3} of the License, or
+(at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {2} for more details.
+"""
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# "])
+def test_license_notices_as_they_stand_in_files(mark):
+    texts = {
+        "MIT": MIT,
+        "BSD-2-Clause": BSD.format(""),
+        "BSD-3-Clause": BSD.format(NAMES),
+        "GPL-2.0": GNU.format("program", ";", "General Public License", "2"),
+        "GPL-3.0": GNU.format("program", ":", "General Public License", "3"),
+        "LGPL-2.1": GNU.format("library", ";", "Lesser General Public License", "2.1"),
+        "LGPL-2.0": GNU.format("library", ";", "Library General Public License", "2"),
+        "AGPL-3.0": GNU.format("program", ":", "Affero General Public License", "3"),
+    }
+    scanner = license_scan.Scanner()
+    for name, text in texts.items():
+        text = "\n".join((mark + line).rstrip() for line in text.split("\n")) + "\nimport os\n"
+        assert re.search(license_scan.SPEAKS, text)
+        assert {n for _, b in scanner.blocks(text) for n, _, _ in scanner.notices(b)} == {name}
+
+
 def test_tokens_equal_the_library_and_round_trip(docs):
     import sentencepiece
 
