@@ -89,6 +89,13 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in rows.values())
 
 
+def test_headings_outside_the_text(spark):
+    headed = "<body><div><h1>Title {0}</h1><div class='text'><p>Story {0} " + "x" * 400 + "</p></div></div><div class='bottom'>All rights kept</div></body>"  # invented
+    pages = [(i, f"http://d.example/{i}", headed.format(i)) for i in range(6)]
+    text = {r.page_id: r.text for r in html_extraction.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(text[i] == f"Title {i}\nStory {i} {'x' * 400}" for i in range(6))
+
+
 def test_chat_perspectives(spark):
     # Invented turns.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "Ann", "Hi"), (1, 2, "Bo", None), (1, 2000, "Ann", "Bye"), (2, 0, "system", "x"), (None, None, None, "?")]
