@@ -96,6 +96,15 @@ def test_headings_outside_the_text(spark):
     assert all(text[i] == f"Title {i}\nStory {i} {'x' * 400}" for i in range(6))
 
 
+def test_pages_of_another_layout(spark):
+    """Invented pages; the first ones of the host are empty or an error page."""
+    pages = [(10, "http://e.example/10", ""), (11, "http://e.example/11", "<body><p>Not found</p></body>")]
+    pages += [(i, f"http://e.example/{i}", plain(i)) for i in range(12, 20)]
+    text = {r.page_id: r.text for r in html_extraction.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert text[10] == "" and text[11] == "Not found"
+    assert all(text[i] == f"Story {i} {'x' * 60}\nMore {i}" for i in range(12, 20))
+
+
 def test_chat_perspectives(spark):
     # Invented turns.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "Ann", "Hi"), (1, 2, "Bo", None), (1, 2000, "Ann", "Bye"), (2, 0, "system", "x"), (None, None, None, "?")]
