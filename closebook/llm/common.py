@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,3 +50,44 @@ def ranked(df: DataFrame, cell: str, order: list[str], splits: int = 64) -> Data
         .withColumn("rank", F.col("_start") + F.col("_row") - 1)
         .drop("_part", "_p", "_cell", "_start", "_row")
     )
+
+
+def in_turn_order(turns: DataFrame) -> DataFrame:
+    """``turns`` (conv_id, turn, role, text) with nulls in role and text made empty and a sort key ``at``.
+
+    Within a conversation rows go by turn number (null first), then role, then text.
+    Only rows of one turn number are compared with each other, so a long
+    conversation is spread over many tasks.
+    """
+    rows = turns.select(
+        "conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    tie = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
+    return rows.withColumn("at", F.struct(F.col("turn").isNotNull().alias("known"), F.coalesce("turn", F.lit(0)).alias("turn"), tie.alias("tie")))
+
+
+def joined_digests(rows: DataFrame, key: str, order: list[str], part: str, between: str) -> DataFrame:
+    """(``key``, ``sha256``): the digest of each key's ``part`` strings in ``order``, joined by ``between``.
+
+    A digest is a chain, so the strings of one key pass one task, but as a sorted
+    stream: memory does not grow with their number.
+    """
+    kind = rows.schema[key].dataType.simpleString()
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, state = None, None
+        for batch in batches:
+            out = []
+            for name, text in zip(batch[key], batch[part], strict=True):
+                if state is None or name != last:
+                    if state is not None:
+                        out.append((last, state.hexdigest()))
+                    last, state = name, hashlib.sha256()
+                else:
+                    state.update(between.encode())
+                state.update(text.encode())
+            yield pd.DataFrame(out, columns=[key, "sha256"])
+        if state is not None:
+            yield pd.DataFrame([(last, state.hexdigest())], columns=[key, "sha256"])
+
+    return rows.repartition(key).sortWithinPartitions(key, *order).select(key, part).mapInPandas(digest, f"{key} {kind}, sha256 string")
