@@ -67,10 +67,13 @@ def bond_fee_detail(checks: DataFrame, year: str = "2016", policy: Policy = DEFA
         "cash_boi_fee", "cash_proc_fee", "div_proc_fee",
         dates.month_key(F.col("check_dte")).alias("month"),
     )
-    quarantine = lines.where(F.col("date_status") == F.lit(dates.DATE_BAD)).select(
-        "source_file", "source_row", "check_date", F.lit("bad_date").alias("problem")
-    )
-    return report, quarantine
+    return report, unreadable_dates(lines)
+
+
+def unreadable_dates(lines: DataFrame) -> DataFrame:
+    """File, line and text of check dates that are neither missing nor a real day."""
+    bad = dates.check_date_status(F.col("check_date")) == F.lit(dates.DATE_BAD)
+    return lines.where(bad).select("source_file", "source_row", "check_date", F.lit("bad_date").alias("problem"))
 
 
 def bond_fee_monthly(checks: DataFrame, year: str = "2016", policy: Policy = DEFAULT) -> DataFrame:

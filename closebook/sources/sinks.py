@@ -8,7 +8,7 @@ only that period's folder or partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Writer options that reproduce plain CSV: quote only where needed, keep
@@ -36,6 +36,14 @@ def write_report_csv(df: DataFrame, out_dir: str, report: str, period: str) -> s
     return path
 
 
+def read_report_csv(spark: SparkSession, out_dir: str, report: str, period: str, schema: str | None = None) -> DataFrame:
+    """The records of a written report, as text unless a ``schema`` is given; cells may hold line breaks."""
+    reader = spark.read.options(**CSV_WRITE_OPTIONS).option("multiLine", "true")
+    if schema:
+        reader = reader.schema(schema)
+    return reader.csv(report_path(out_dir, report, period))
+
+
 def write_partitioned_csv(df: DataFrame, path: str, partition_by: list[str]) -> str:
     """Write a multi-period report; only the partitions present in ``df`` are replaced."""
     (
@@ -54,6 +62,12 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: list[str]) -
     return path
 
 
+def replace_table(df: DataFrame, path: str, partition_by: list[str]) -> str:
+    """Write a whole partitioned table; partitions that ``df`` has no rows for go."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return path
+
+
 def replace_partitions(df: DataFrame, path: str, column: str, values: list[str | None]) -> str:
     """Replace the Parquet partitions ``values`` of ``column``; one that ``df`` has no rows for becomes empty."""
     write_partitioned_table(df, path, [column])
