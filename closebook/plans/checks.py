@@ -16,6 +16,8 @@ from closebook.functions import dates
 from closebook.functions.ids import digit_id
 from closebook.functions.money import check_line_amount, sum_or_zero
 from closebook.policy import DEFAULT, Policy
+from closebook.session import job_folder
+from closebook.sources.sinks import write_report_csv, write_validated
 from closebook.sources.tables import read_table
 
 CONTENT_COLUMNS = [
@@ -100,11 +102,6 @@ def validate_check_rows(checks: DataFrame, policy: Policy = DEFAULT) -> DataFram
     )
 
 
-def split_validated(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean lines, quarantined lines)."""
-    return validated.where(F.col("problem").isNull()), validated.where(F.col("problem").isNotNull())
-
-
 def check_file_inventory(checks: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """One row per check file: folder month, name date, landing time, lines, date range, bad dates, cash."""
     return (
@@ -223,16 +220,22 @@ def _checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pel_checks")
 
 
-def run_bond_fee_detail(spark: SparkSession, tables_dir: str, year: str = "2016") -> DataFrame:
-    return bond_fee_detail(_checks(spark, tables_dir), year)[0]
+def run_bond_fee_detail(spark: SparkSession, tables_dir: str, year: str = "2016", out_dir: str | None = None) -> DataFrame:
+    """The report of ``year``; the lines it cannot date go to ``<year>_bond_fee_quarantine`` in ``out_dir``."""
+    report, quarantine = bond_fee_detail(_checks(spark, tables_dir), year)
+    write_report_csv(quarantine, out_dir or job_folder(spark, "bond-fees"), "bond_fee_quarantine", year)
+    return report
 
 
 def run_bond_fee_monthly(spark: SparkSession, tables_dir: str, year: str = "2016") -> DataFrame:
     return bond_fee_monthly(_checks(spark, tables_dir), year)
 
 
-def run_validate_check_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_check_rows(_checks(spark, tables_dir))
+def run_validate_check_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate all lines; usable ones go to ``check_lines`` in ``out_dir``, others to ``check_lines_quarantine``, by month folder."""
+    out_dir = out_dir or job_folder(spark, "check-validation")
+    validated = validate_check_rows(_checks(spark, tables_dir))
+    return write_validated(validated, f"{out_dir}/check_lines", f"{out_dir}/check_lines_quarantine", "check_month")
 
 
 def run_check_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from closebook.operators.numbering import copy_rank
 from closebook.operators.snapshots import snapshot_calendar
 from closebook.plans.checks import with_line_facts
 from closebook.policy import DEFAULT, Policy
+from closebook.session import job_folder
+from closebook.sources.sinks import write_validated
 from closebook.sources.tables import read_table
 
 AGE_BUCKETS: tuple[tuple[int, int | None, str], ...] = (
@@ -157,11 +159,6 @@ def validate_pending_rows(pending: DataFrame) -> DataFrame:
     return ranked.select("snapshot_date", "lt", "job", sub_date.alias("sub_date"), "dup_rank", problem.alias("problem"))
 
 
-def split_validated_pending(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean lines: one copy of each line, without a bad date; quarantined lines)."""
-    return validated.where(F.col("problem").isNull()), validated.where(F.col("problem").isNotNull())
-
-
 def _pending(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pel_pending")
 
@@ -186,5 +183,8 @@ def run_snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot_summary(_pending(spark, tables_dir), read_table(spark, tables_dir, "mor_pending"))
 
 
-def run_validate_pending_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_pending_rows(_pending(spark, tables_dir))
+def run_validate_pending_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate all lines; one copy of each sound line goes to ``pending_lines`` in ``out_dir``, others to ``pending_lines_quarantine``."""
+    out_dir = out_dir or job_folder(spark, "pending-validation")
+    validated = validate_pending_rows(_pending(spark, tables_dir))
+    return write_validated(validated, f"{out_dir}/pending_lines", f"{out_dir}/pending_lines_quarantine", "snapshot_date")

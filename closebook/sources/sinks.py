@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.session import job_folder
+
 # Writer options that reproduce plain CSV: quote only where needed, keep
 # leading and trailing spaces, write NULL as an empty cell.
 CSV_WRITE_OPTIONS = {
@@ -63,8 +65,12 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: list[str]) -
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str]) -> str:
-    """Write a whole partitioned table; partitions that ``df`` has no rows for go."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    """Write a whole partitioned table; partitions that ``df`` has no rows for go.
+
+    Rows are first brought together by partition, large ones in several parts, so that
+    not every task writes a small file into every partition.
+    """
+    df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -76,3 +82,21 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list[str |
         folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
         df.where(F.lit(False)).drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={folder}")
     return path
+
+
+def write_validated(validated: DataFrame, clean_dir: str, quarantine_dir: str, period: str) -> DataFrame:
+    """Sort validated rows into a clean table and a quarantine table, and return all of them.
+
+    A row belongs to the quarantine when its ``problem`` is not null.  Both tables are
+    partitioned by ``period`` and lose what they held of the periods in ``validated``,
+    also where no such row is left.  The rows are validated once: they are staged in the
+    shared checkpoint folder, from which both tables are written.
+    """
+    spark = validated.sparkSession
+    staging = job_folder(spark, "validated")
+    validated.write.parquet(staging)
+    rows = spark.read.parquet(staging)
+    periods = [r[0] for r in rows.select(period).distinct().collect()]
+    replace_partitions(rows.where("problem IS NULL").drop("problem"), clean_dir, period, periods)
+    replace_partitions(rows.where("problem IS NOT NULL"), quarantine_dir, period, periods)
+    return rows
