@@ -13,18 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pyspark.sql.types import LongType, StructField, StructType
 
-from closebook.sources.ingest import CHECK_TABLE_SCHEMA, check_lines, dated, split_by_date
-from closebook.streaming.common import check_file_stream, read_batches, start, write_batch
+from closebook.sources.ingest import CHECK_TABLE_SCHEMA, dated, split_by_date
+from closebook.streaming.common import check_line_stream, read_batches, start, write_batch
 
 
 def start_check_ingest(spark: SparkSession, landing_root: str, table_dir: str, quarantine_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_by_date(check_lines(batch, landing_root))
+        batch.persist()  # both tables are written from one reading of the files
+        good, bad = split_by_date(batch)
         write_batch(good, table_dir, batch_id, ["check_month"])
         write_batch(bad, quarantine_dir, batch_id)
+        batch.unpersist()
 
-    stream = check_file_stream(spark, landing_root, max_files_per_trigger)
+    stream = check_line_stream(spark, landing_root, max_files_per_trigger)
     return start(stream, handle, checkpoint, available_now)
 
 

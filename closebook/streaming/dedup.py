@@ -1,11 +1,9 @@
 """Streaming de-duplication of check lines (re-sent files repeat every line).
 
-The first copy of a line content (in arrival order: landing time, then
-file, then line) is appended to the clean check table; later copies are
-only counted.  Per batch, the batch's contents with their first copy and
-count are written as that batch's partition of a content log; contents
-already present in earlier batches are dropped from the clean append.  Both
-writes are keyed by batch id, so replays and restarts never duplicate.
+The state store knows every line content that has arrived, with its first copy (in
+order of landing time, file and line) and the number of copies.  A batch looks up
+its own contents only.  What it changed goes to a log, one partition a batch; the
+contents it saw for the first time are appended to the clean check table.
 """
 
 from __future__ import annotations
@@ -15,47 +13,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.plans.checks import CONTENT_COLUMNS
-from closebook.sources.ingest import check_lines
-from closebook.streaming.common import batch_path, check_file_stream, start, write_batch
+from closebook.streaming.common import batch_path, check_line_stream, start, write_batch
 
 ARRIVAL = ["file_modified", "source_file", "source_row"]
 
 
-def batch_contents(lines: DataFrame) -> DataFrame:
-    """Per content of one batch: its first copy in arrival order and its number of lines."""
-    first = F.min_by(F.struct(*[F.col(c) for c in ARRIVAL]), F.struct(*[F.col(c) for c in ARRIVAL]))
-    return lines.groupBy(*CONTENT_COLUMNS).agg(first.alias("_first"), F.count(F.lit(1)).alias("copies")).select(
-        *CONTENT_COLUMNS, *[F.col(f"_first.{c}").alias(c) for c in ARRIVAL], "copies"
+def known_contents(lines: DataFrame) -> DataFrame:
+    """Per content: its first copy, its copies so far and whether this batch is the first to bring it."""
+    # A batch has one time of its own, the same when it is repeated after a failure.
+    return (
+        lines.withColumn("_batch", F.current_timestamp())
+        .groupBy(*CONTENT_COLUMNS)
+        .agg(F.min(F.struct(*ARRIVAL)).alias("first"), F.count(F.lit(1)).alias("copies"), (F.min("_batch") == F.max("_batch")).alias("is_new"))
     )
 
 
-def _same_content(a: str, b: str):
-    cond = None
-    for c in CONTENT_COLUMNS:
-        t = F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-        cond = t if cond is None else cond & t
-    return cond
-
-
 def start_check_dedup(spark: SparkSession, landing_root: str, contents_dir: str, clean_dir: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = check_lines(batch, landing_root, as_given=True)
-        write_batch(batch_contents(lines), contents_dir, batch_id)
-        mine = spark.read.parquet(batch_path(contents_dir, batch_id)).alias("m")
-        earlier = spark.read.parquet(contents_dir).where(F.col("batch_id") < F.lit(batch_id)).alias("e")
-        fresh = mine.join(earlier, _same_content("m", "e"), "left_anti")
-        write_batch(fresh.select("source_file", "source_row", *CONTENT_COLUMNS), clean_dir, batch_id)
+        write_batch(batch, contents_dir, batch_id)
+        fresh = spark.read.parquet(batch_path(contents_dir, batch_id)).where("is_new")
+        write_batch(fresh.select("first.source_file", "first.source_row", *CONTENT_COLUMNS), clean_dir, batch_id)
 
-    stream = check_file_stream(spark, landing_root, max_files_per_trigger)
-    return start(stream, handle, checkpoint, available_now)
+    contents = known_contents(check_line_stream(spark, landing_root, max_files_per_trigger, as_given=True))
+    return start(contents, handle, checkpoint, available_now, output_mode="update")
 
 
 def deduplicated_lines(spark: SparkSession, contents_dir: str) -> DataFrame:
     """One row per distinct content with its first copy and total copies so far."""
-    log = spark.read.parquet(contents_dir)
-    first = F.min_by(F.struct(*[F.col(c) for c in ARRIVAL]), F.struct(*[F.col(c) for c in ARRIVAL]))
-    return log.groupBy(*CONTENT_COLUMNS).agg(first.alias("_first"), F.sum("copies").alias("copies")).select(
-        F.col("_first.source_file").alias("source_file"), F.col("_first.source_row").alias("source_row"),
-        *CONTENT_COLUMNS, F.col("copies").cast("bigint").alias("copies"),
-    )
+    latest = spark.read.parquet(contents_dir).groupBy(*CONTENT_COLUMNS).agg(F.min("first").alias("first"), F.max("copies").alias("copies"))
+    return latest.select("first.source_file", "first.source_row", *CONTENT_COLUMNS, "copies")

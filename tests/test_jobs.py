@@ -173,7 +173,7 @@ def test_line_numbers_survive_split_files(spark, scratch):
         f.write("A\n" + "".join(f"{i}\n" for i in range(5000)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        rows = csv_files.aligned_rows(csv_files.text_lines(spark.read, path), {"A": "a"})
+        rows = csv_files.large_files(spark, path, {"A": "a"})
         got = {int(r.a): r._row for r in rows.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
