@@ -18,6 +18,8 @@ from closebook.functions.ids import digit_id
 from closebook.functions.money import check_line_amount, pending_line_amount, sum_or_zero
 from closebook.functions.periods import as_date
 from closebook.functions.rules import pel_accrual_class
+from closebook.functions.text import name_key
+from closebook.operators.joins import left_join_on_key
 from closebook.operators.resent import posted_once, without_resent_files
 from closebook.operators.unions import stack
 from closebook.policy import DEFAULT, Policy
@@ -161,3 +163,72 @@ def run_accrual_true_up(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_item_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_reconciliation(*[read_table(spark, tables_dir, t) for t in ("pel_submittals", "pel_checks", "pel_pending")])
+
+
+def collection_forecast(curve: DataFrame, first: str = "201601", last: str = "201612") -> DataFrame:
+    """Cash still to come from each cohort of the :func:`collection_curve`, month by month, up to the age of the oldest one.
+
+    A cohort grows from one age to the next as all cohorts together did that are old
+    enough to show it.
+    """
+    known = curve.where(F.col("cohort").between(first, last)).select("cohort", "age", F.col("cash_to_date").cast("double").alias("total"))
+    step = Window.partitionBy("cohort").orderBy("age")
+    both = known.withColumn("next", F.lead("total").over(step)).where(F.col("next").isNotNull())
+    growth = both.groupBy("age").agg((F.sum("next") / F.nullif(F.sum("total"), F.lit(0.0))).alias("factor"))
+    oldest = int(last[:4]) * 12 + int(last[4:]) - int(first[:4]) * 12 - int(first[4:])
+    now = known.groupBy("cohort").agg(F.max("age").alias("now"), F.max_by("total", "age").alias("total"))
+    ahead = now.where(F.col("now") < oldest).withColumn("until", F.explode(F.sequence(F.col("now") + 1, F.lit(oldest))))
+    steps = ahead.withColumn("age", F.explode(F.sequence("now", F.col("until") - 1))).join(growth, "age", "left")
+    expected = steps.groupBy("cohort", F.col("until").alias("age"), "total").agg(F.product(F.coalesce("factor", F.lit(1.0))).alias("grown"))
+    rows = expected.withColumn("cash_to_date", F.col("total") * F.col("grown"))
+    month = F.add_months(F.to_date("cohort", "yyyyMM"), F.col("age"))
+    return rows.select(
+        "cohort", "age", month_key(month).alias("month"),
+        (F.col("cash_to_date") - F.coalesce(F.lag("cash_to_date").over(step), F.col("total"))).alias("cash"), "cash_to_date",
+    )
+
+
+def payment_survival(submittals: DataFrame, checks: DataFrame, year: int = 2016) -> DataFrame:
+    """Share of each agent's items still unpaid after so many days, counting items not yet paid for as long as they were watched."""
+    end = F.lit(date(year, 12, 31))
+    items = (
+        submittals.where(F.col("lt").isNotNull()).groupBy(digit_id(F.col("lt")).alias("lt"))
+        .agg(F.min("submittal_dte").alias("submitted_on"), F.min(name_key(F.col("ta"))).alias("agent"))
+        .where(F.year("submitted_on") == year)
+    )
+    paid = (
+        checks.where(F.col("lt").isNotNull()).select(digit_id(F.col("lt")).alias("lt"), parse_check_date(F.col("check_date")).alias("day"))
+        .where(F.col("day") <= end).groupBy("lt").agg(F.min("day").alias("paid_on"))
+    )
+    days = F.greatest(F.datediff(F.coalesce("paid_on", end), "submitted_on"), F.lit(0)).alias("days")
+    counts = items.join(paid, "lt", "left").groupBy("agent", days).agg(F.count("*").alias("items"), F.count("paid_on").alias("paid"))
+    # One row per agent and day from here on.
+    longest = Window.partitionBy("agent").orderBy(F.col("days").desc())
+    at_risk = counts.withColumn("at_risk", F.sum("items").over(longest)).where(F.col("paid") > 0)
+    so_far = Window.partitionBy("agent").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return at_risk.select(
+        "agent", "days", "at_risk", "paid", F.product(1 - F.col("paid") / F.col("at_risk")).over(so_far).alias("unpaid_share")
+    )
+
+
+def place_unidentified_cash(submittals: DataFrame, checks: DataFrame, pending: DataFrame) -> DataFrame:
+    """Check lines without an item id, each with the items of its case that are still short of cash."""
+    lines = without_resent_files(checks.select("source_file", "source_row", "lt", "case_number", check_line_amount().cast("decimal(20,2)").alias("amount")))
+    short = item_reconciliation(submittals, checks, pending).where("difference > 0").select("lt", F.col("difference").alias("open"))
+    named = submittals.where(F.col("lt").isNotNull() & F.col("case_number").isNotNull()).select("case_number", digit_id(F.col("lt")).alias("lt")).distinct()
+    return left_join_on_key(lines.where(F.col("lt").isNull()).drop("lt"), named.join(short, "lt"), "case_number").select(
+        "source_file", "source_row", "case_number", "amount", "lt", "open",
+        F.when(F.col("lt").isNotNull(), F.coalesce(F.col("open") == F.col("amount"), F.lit(False))).alias("exact"),
+    )
+
+
+def run_collection_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collection_forecast(run_collection_curve(spark, tables_dir))
+
+
+def run_payment_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payment_survival(read_table(spark, tables_dir, "pel_submittals"), read_table(spark, tables_dir, "pel_checks"))
+
+
+def run_place_unidentified_cash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return place_unidentified_cash(*[read_table(spark, tables_dir, t) for t in ("pel_submittals", "pel_checks", "pel_pending")])

@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.dates import month_key
+from closebook.functions.money import sum_or_zero
+from closebook.operators.unions import stack
 from closebook.plans.metrics import operating_metrics_monthly
 from closebook.plans.revaluation import with_revaluation
 from closebook.policy import DEFAULT, Policy
@@ -23,6 +26,22 @@ def _month_index(month: F.Column) -> F.Column:
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 5, 2).cast("int") - 1
 
 
+def _fitted() -> list[F.Column]:
+    """Aggregates of a series' months ``m`` and ``revenue`` that :func:`_expected` needs."""
+    y, m = F.col("revenue").cast("double"), F.col("m").cast("double")
+    return [
+        F.count(F.lit(1)).alias("months_used"), F.avg(y).alias("mean_revenue"),
+        F.regr_slope(y, m).alias("slope"), F.regr_intercept(y, m).alias("intercept"),
+    ]
+
+
+def _expected(target: F.Column) -> tuple[F.Column, F.Column]:
+    """(whether the series has a trend, revenue expected in month ``target``)."""
+    trend = F.col("intercept") + F.col("slope") * target.cast("double")
+    use_trend = (F.col("months_used") >= 3) & F.col("slope").isNotNull()
+    return use_trend, F.when(use_trend, F.greatest(trend, F.lit(0.0))).otherwise(F.col("mean_revenue"))
+
+
 def revenue_forecast(pel: DataFrame, mor: DataFrame, lcs: DataFrame, history_months: int | None = None,
                      policy: Policy = DEFAULT) -> DataFrame:
     """Next month's revenue per stream and line of business.
@@ -37,18 +56,9 @@ def revenue_forecast(pel: DataFrame, mor: DataFrame, lcs: DataFrame, history_mon
     hist = monthly.withColumn("last_m", F.lit(last_m))
     if history_months:
         hist = hist.where(F.col("m") > F.lit(last_m - history_months))
-    y = F.col("revenue").cast("double")
-    fit = hist.groupBy("stream", "line_of_bus", "last_m").agg(
-        F.count(F.lit(1)).alias("months_used"),
-        F.avg(y).alias("mean_revenue"),
-        F.regr_slope(y, F.col("m").cast("double")).alias("slope"),
-        F.regr_intercept(y, F.col("m").cast("double")).alias("intercept"),
-        F.max_by(F.col("revenue"), F.col("m")).alias("last_revenue"),
-    )
+    fit = hist.groupBy("stream", "line_of_bus", "last_m").agg(*_fitted(), F.max_by(F.col("revenue"), F.col("m")).alias("last_revenue"))
     target = F.col("last_m") + 1
-    trend = F.col("intercept") + F.col("slope") * target.cast("double")
-    use_trend = (F.col("months_used") >= 3) & F.col("slope").isNotNull()
-    forecast = F.when(use_trend, F.greatest(trend, F.lit(0.0))).otherwise(F.col("mean_revenue"))
+    use_trend, forecast = _expected(target)
     month_text = F.format_string("%04d%02d", (target / 12).cast("int"), (target % 12 + 1).cast("int"))
     return fit.select(
         "stream", "line_of_bus", month_text.alias("forecast_month"), "months_used",
@@ -58,6 +68,39 @@ def revenue_forecast(pel: DataFrame, mor: DataFrame, lcs: DataFrame, history_mon
     )
 
 
+def forecast_backtest(pel: DataFrame, mor: DataFrame, lcs: DataFrame, first_month: str = "201607", last_month: str = "201612",
+                      policy: Policy = DEFAULT) -> DataFrame:
+    """The forecast's method on past months, each from earlier months alone, beside what was then submitted.
+
+    ``naive`` is the revenue of the month before.  A series is a ledger, for location
+    submittals a line of business; it is tested in months that it has a row before.
+    """
+    lcs_type = policy.line_of_business.lcs_submittal_type
+    nothing = F.lit(None).cast("string").alias("line_of_bus")
+    rows = stack([
+        pel.select(F.lit("PEL").alias("stream"), nothing, "submittal_dte", "rev_amt"),
+        mor.select(F.lit("MOR").alias("stream"), nothing, "submittal_dte", "rev_amt"),
+        lcs.where(F.col("submittal_type") == F.lit(lcs_type)).select(F.lit("LCS").alias("stream"), "line_of_bus", "submittal_dte", "rev_amt"),
+    ])
+    series = ["stream", "line_of_bus"]
+    monthly = rows.where(F.col("submittal_dte").isNotNull()).groupBy(*series, _month_index(month_key(F.col("submittal_dte"))).alias("m")).agg(
+        sum_or_zero(F.col("rev_amt")).alias("revenue")
+    )
+    # Each month of a series serves every later test month: a handful of copies of a few totals.
+    first, last = (int(m[:4]) * 12 + int(m[4:]) - 1 for m in (first_month, last_month))
+    tests = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("at")
+    tested = monthly.select("*", tests)
+    told = lambda offset: F.coalesce(F.sum(F.when(F.col("m") == F.col("at") - offset, F.col("revenue"))), F.lit(0)).cast("decimal(38,2)")
+    facts = tested.groupBy(*series, "at").agg(told(0).alias("actual"), told(1).alias("naive"))
+    fits = tested.where(F.col("m") < F.col("at")).groupBy(*series, "at").agg(*_fitted())
+    same = F.col("f.stream").eqNullSafe(F.col("t.stream")) & F.col("f.line_of_bus").eqNullSafe(F.col("t.line_of_bus")) & (F.col("f.at") == F.col("t.at"))
+    at = F.col("t.at")
+    month = F.format_string("%04d%02d", (at / 12).cast("int"), (at % 12 + 1).cast("int"))
+    return fits.alias("f").join(facts.alias("t"), same).select(
+        month.alias("month"), "t.stream", "t.line_of_bus", _expected(at)[1].alias("forecast"), "t.actual", "t.naive"
+    )
+
+
 def fee_anomalies(pending: DataFrame, threshold: float = 6.0, policy: Policy = DEFAULT) -> DataFrame:
     """Pending lines whose booked fee is far from its revalued fee or from its peers' fee rate.
 
@@ -102,5 +145,9 @@ def run_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_backtest(*[read_table(spark, tables_dir, t) for t in ("pel_submittals", "mor_submittals", "lcs_submittals_all")])
+
+
 def run_fee_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fee_anomalies(read_table(spark, tables_dir, "pel_pending"))

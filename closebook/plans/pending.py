@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from closebook.functions.dates import int_date, month_key
 from closebook.functions.ids import digit_id
 from closebook.functions.money import check_line_amount, sum_or_zero
-from closebook.operators.numbering import copy_rank
+from closebook.operators.numbering import copy_rank, row_digest
 from closebook.operators.snapshots import snapshot_calendar
 from closebook.plans.checks import with_line_facts
 from closebook.policy import DEFAULT, Policy
@@ -31,12 +31,14 @@ AGE_BUCKETS: tuple[tuple[int, int | None, str], ...] = (
 
 def item_listings(pending: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per (snapshot, item) with the item's neighbouring listings and the calendar's neighbours."""
-    items = pending.where(F.col("lt").isNotNull()).select("snapshot_date", digit_id(F.col("lt")).alias("lt")).distinct()
-    w = Window.partitionBy("lt").orderBy("snapshot_date")
-    return items.join(F.broadcast(calendar), "snapshot_date").select(
+    # An item has at most one date per snapshot, so its list stays short whatever its number of lines.
+    items = pending.where(F.col("lt").isNotNull()).groupBy(digit_id(F.col("lt")).alias("lt")).agg(
+        F.array_sort(F.collect_set("snapshot_date")).alias("_dates")
+    )
+    listed = items.select("lt", "_dates", F.posexplode("_dates").alias("_i", "snapshot_date"))
+    return listed.join(F.broadcast(calendar), "snapshot_date").select(
         "snapshot_date", "lt", "prev_snapshot", "next_snapshot",
-        F.lag("snapshot_date").over(w).alias("prev_listed"),
-        F.lead("snapshot_date").over(w).alias("next_listed"),
+        F.get("_dates", F.col("_i") - 1).alias("prev_listed"), F.get("_dates", F.col("_i") + 1).alias("next_listed"),
     )
 
 
@@ -119,14 +121,14 @@ def cleared_items(pending: DataFrame, checks: DataFrame, policy: Policy = DEFAUL
 
 def snapshot_summary(pel_pending: DataFrame, mor_pending: DataFrame) -> DataFrame:
     """Per snapshot: PEL and MOR lines, distinct PEL items, repeated PEL lines and fee totals."""
-    n = F.col("_n").cast("decimal(20,0)")
-    whole_lines = pel_pending.groupBy(*pel_pending.columns).agg(F.count(F.lit(1)).alias("_n"))
+    fees = ["proc_fee", "boi_fee", "div_fee"]
+    whole_lines = pel_pending.groupBy("snapshot_date", row_digest(pel_pending).alias("_line")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in fees]
+    )
     pel = whole_lines.groupBy("snapshot_date").agg(
         F.sum("_n").alias("pel_rows"),
         F.count(F.lit(1)).alias("_distinct_lines"),
-        sum_or_zero(F.col("proc_fee") * n).alias("proc_fee"),
-        sum_or_zero(F.col("boi_fee") * n).alias("boi_fee"),
-        sum_or_zero(F.col("div_fee") * n).alias("div_fee"),
+        *[sum_or_zero(F.col(c)).alias(c) for c in fees],
     )
     items = (
         pel_pending.where(F.col("lt").isNotNull())
