@@ -1,11 +1,16 @@
 """Personal data: fixed formats, and identifiers found from the words that introduce them.
 
 Four formats are matched in every text: e-mail and IP addresses, payment cards
-and telephone numbers.  They seed a bootstrap over *labelled values* such as
-``phone: 555-0100`` or ``token = "..."``: a label that introduces enough known
-identifiers, and little else, becomes a pattern, and the other values under it
-are identifiers too.  Patterns and values form a graph; Spark scores it for a few
-passes, each value lending its score to its labels and each label to its values.
+and telephone numbers.  They seed a bootstrap: the one to three words before each known identifier are
+*patterns*, such as ``call me on`` or ``token``.  A pattern that introduces enough
+different identifiers, and little else, is trusted, and the other values that it
+introduces are identifiers too, whatever their format.  Patterns and values form a
+graph, which Spark scores for a few passes: a value that a trusted pattern introduces
+supports further patterns, but never the one that it was found by, nor one that ends
+with the same word.
+
+Only values that could identify someone take part: addresses, numbers of five digits
+or more, and keys of eight characters or more with a digit.
 
 Everything is DataFrame functions.  Positions count code points; ends are
 exclusive.  Repetitions in the expressions are possessive and anchored at the
@@ -34,9 +39,15 @@ FORMATS = {
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 #: A character or word that a text must hold to have a match at all.
 NEEDED = {"email": "@", "phone": "+"}
-#: Long random keys also count as known identifiers when they stand under a label.
+#: Long random keys also count as known identifiers when a word introduces them.
 SECRET = r"^[0-9A-Fa-f]{32,}$"
-LABELLED = r"""(?<![\p{L}_-])([\p{L}][\p{L}_-]{1,29})\s?[:=]\s?["']?(\+?[0-9][0-9 ().-]*[0-9](?![A-Za-z0-9])|[^\s"',;|]*[0-9][^\s"',;|]*)"""
+#: One to three words, then a value: an address, a number, or a key with a digit in it.
+INTRODUCED = (
+    r"""(?<![\p{L}_])((?:[\p{L}_'\u2019-]{1,30}+[\s:=#"'(\[]{1,3}+){1,3}+)"""
+    rf"""({EMAIL_CHAR}++@[A-Za-z0-9.-]*+[A-Za-z0-9]|\+?[0-9](?:[ ().-]{{0,2}}[0-9])++(?![\p{{L}}0-9_])|(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{{8,}}+)"""
+)
+#: Hits placed by one running sum; longer lists are placed block by block.
+BLOCK = 64
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -48,6 +59,7 @@ def occurrences(text: Column, expression: str) -> Column:
         F.regexp_extract_all(text, F.lit(expression), F.lit(0)),
         lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")),
     )
+    hits = F.filter(both, lambda x: x["hit"].isNotNull())
     zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
 
     def step(acc: Column, x: Column) -> Column:
@@ -56,7 +68,19 @@ def occurrences(text: Column, expression: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), x["hit"].alias("value"))
         return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).alias("out"))
 
-    return F.aggregate(F.filter(both, lambda x: x["hit"].isNotNull()), zero, step)["out"]
+    # Every step copies its list, so a long one is built in blocks that are moved into place afterwards.
+    first = F.sequence(F.lit(1), F.size(hits), F.lit(BLOCK))
+    blocks = F.transform(first, lambda i: F.aggregate(F.slice(hits, i, F.lit(BLOCK)), zero, step))
+    starts = F.aggregate(blocks, F.array(F.lit(0)), lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1) + x["at"])))
+    placed = F.transform(
+        F.arrays_zip(blocks.alias("block"), starts.alias("by")),
+        lambda x: F.transform(
+            x["block"]["out"],
+            lambda s: F.struct((s["start"] + x["by"]).alias("start"), (s["end"] + x["by"]).alias("end"), s["value"].alias("value")),
+        ),
+    )
+    few = F.aggregate(hits, zero, step)["out"]
+    return F.when(F.size(hits) <= BLOCK, few).otherwise(F.flatten(F.filter(placed, lambda x: x.isNotNull())))
 
 
 def digits(value: Column) -> Column:
@@ -90,55 +114,63 @@ def matched(text: Column, kind: str) -> Column:
 
 
 def searched(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``print`` (a hash of the text), ``base`` spans and ``labelled`` values of every row."""
+    """``doc_id``, ``print`` (a hash of the text), ``base`` spans and ``introduced`` values of every row."""
     text = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    labelled = F.transform(
-        F.when(F.col("text").rlike("[:=]"), occurrences(F.col("text"), LABELLED)),
+    value = lambda x: F.regexp_extract(x["value"], INTRODUCED, 2)
+    introduced = F.transform(
+        F.when(F.col("text").rlike("[0-9@]"), occurrences(F.col("text"), INTRODUCED)),
         lambda x: F.struct(
             x["end"].alias("end"),
-            F.lower(F.regexp_extract(x["value"], LABELLED, 1)).alias("label"),
-            F.regexp_extract(x["value"], LABELLED, 2).alias("value"),
+            F.filter(F.split(F.lower(F.regexp_extract(x["value"], INTRODUCED, 1)), r"""[\s:=#"'(\[]+"""), lambda w: w != "").alias("words"),
+            value(x).alias("value"),
         ),
     )
+    telling = lambda v: F.contains(v, F.lit("@")) | v.rlike("\\p{L}") | (F.length(digits(v)) >= 5)
     return text.select(
         "doc_id",
         F.xxhash64("text").alias("print"),
         F.concat(*[matched(F.col("text"), kind) for kind in FORMATS]).alias("base"),
-        labelled.alias("labelled"),
+        F.filter(introduced, lambda x: telling(x["value"]) & (F.size(x["words"]) > 0)).alias("introduced"),
     )
 
 
+def before(words: Column) -> Column:
+    """The last one, two and three of ``words`` as patterns."""
+    return F.transform(F.sequence(F.lit(1), F.least(F.size(words), F.lit(3))), lambda n: F.array_join(F.slice(words, -n, n), " "))
+
+
 def patterns(values: DataFrame, passes: int = 3, support: int = 5, confidence: float = 0.8) -> DataFrame:
-    """``label`` and ``kind`` of the labels that introduce identifiers.
+    """``pattern`` and ``kind`` of the patterns that introduce identifiers.
 
-    ``values`` has ``label``, ``value`` and ``seed`` (the kind of a known
-    identifier, or null).  A label needs ``support`` different known identifiers
-    and a mean score of its values of at least ``confidence``.
+    ``values`` has ``pattern``, ``value`` and ``seed`` (the kind of a known identifier, or
+    null).  A pattern needs ``support`` different identifiers, known or found by other
+    patterns, which make up at least ``confidence`` of its values.
     """
-    edges = materialise(values.groupBy("label", "value").agg(F.max("seed").alias("seed")))
-    known = F.col("seed").isNotNull()
-    scored = edges.withColumn("score", known.cast("double"))
+    last = F.substring_index("pattern", " ", -1)
+    edges = materialise(values.groupBy("pattern", "value").agg(F.max("seed").alias("seed")).withColumn("last", last))
+    known = edges.withColumn("kind", F.col("seed"))
     for turn in range(passes):
-        labels = scored.groupBy("label").agg(
-            F.avg("score").alias("trust"), F.count(F.when(known, 1)).alias("support"), F.mode(F.col("seed"), True).alias("kind")
-        )
+        trusted = known.groupBy("pattern", "last").agg(F.avg(F.col("kind").isNotNull().cast("double")).alias("trust"), F.count("kind").alias("support"), F.mode("kind", True).alias("kind"))
+        trusted = materialise(trusted.where((F.col("support") >= support) & (F.col("trust") >= confidence)).select("pattern", "kind"))
         if turn + 1 < passes:
-            lent = edges.join(labels.where(F.col("support") >= support), "label").groupBy("value").agg(F.max("trust").alias("lent"))
-            scored = edges.join(lent, "value", "left").withColumn(
-                "score", F.when(known, 1.0).otherwise(F.coalesce("lent", F.lit(0.0)))
+            # What is found by a pattern counts for others that end with another word.
+            found = edges.where(F.col("seed").isNull()).drop("seed").join(trusted, "pattern").groupBy("value").agg(
+                F.min(F.struct("last", "kind")).alias("a"), F.max(F.struct("last", "kind")).alias("b")
             )
-    return labels.where((F.col("support") >= support) & (F.col("trust") >= confidence)).select("label", "kind")
+            other = F.when(F.col("a.last") != F.col("last"), F.col("a.kind")).when(F.col("b.last") != F.col("last"), F.col("b.kind"))
+            known = edges.join(found, "value", "left").withColumn("kind", F.coalesce("seed", other))
+    return trusted
 
 
 def find(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``print``, ``base`` and ``spans`` (base and discovered) of every row."""
     rows = materialise(searched(docs))
-    values = rows.where(F.size("labelled") > 0).select("doc_id", "print", "base", F.explode("labelled").alias("v")).select(
+    values = rows.where(F.size("introduced") > 0).select("doc_id", "print", "base", F.explode("introduced").alias("v")).select(
         "doc_id",
         "print",
         (F.col("v.end") - F.length("v.value")).alias("start"),
         F.col("v.end").alias("end"),
-        F.col("v.label").alias("label"),
+        before(F.col("v.words")).alias("patterns"),
         F.col("v.value").alias("value"),
         "base",
     )
@@ -146,9 +178,14 @@ def find(docs: DataFrame) -> DataFrame:
     values = values.withColumn("hit", F.get(inside, 0)["kind"]).drop("base").withColumn(
         "seed", F.coalesce("hit", F.when(F.col("value").rlike(SECRET), F.lit("secret")))
     )
+    trusted = patterns(values.select(F.explode("patterns").alias("pattern"), "value", "seed"))
     found = (
         values.where(F.col("hit").isNull())
-        .join(patterns(values.select("label", "value", "seed")), "label")
+        .withColumn("pattern", F.explode("patterns"))
+        .join(trusted, "pattern")
+        # The longest pattern knows best what it introduces.
+        .groupBy("doc_id", "print", "start", "end", "value").agg(F.max_by("kind", F.struct(F.length("pattern"), "pattern")).alias("kind"))
+        .withColumn("kind", F.when(F.col("value").rlike("^[^@]*\\p{L}"), F.lit("secret")).otherwise(F.col("kind")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("print").alias("_print"))
         .agg(F.collect_set(F.struct("start", F.lit(len(FORMATS)).alias("rank"), "end", "kind")).alias("more"))
     )

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -148,6 +149,36 @@ def test_personal_data_and_learned_labels(docs, spark):
     assert personal_data.redact(table).columns == table.columns
 
 
+def test_patterns_in_running_text(docs):
+    # Made-up sentences: two patterns around telephone numbers, of which one also introduces ordinary counts.
+    texts = [f"Please call me on +1 555 010 {1000 + i} today" for i in range(6)]
+    texts += [f"ref: +1 555 010 {2000 + i}" for i in range(6)] + [f"ref: {17 + i} boxes" for i in range(6)] + [f"order no {100000 + i}" for i in range(9)]
+    texts += ["You can call me on 555-0110.", "call me on 17 May", "order no 555-0110"]
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs(texts)).collect()}
+    assert clean[27] == "You can call me on <phone>." and clean[0] == "Please call me on <phone> today"
+    assert [clean[i] for i in range(12, 27)] == texts[12:27] and clean[28] == texts[28] and clean[29] == texts[29]
+
+
+def test_fixed_formats_equal_a_plain_search(docs):
+    rng = random.Random(8)
+    parts = ["ann@x.org", "1.2.3.4", "300.1.1.1", "+1 555 010 1234", "4111 1111 1111 1111", "word", "é", "a@b", "7", "\n", "x.y@z.co.uk,"]
+    texts = [" ".join(rng.choices(parts, k=rng.choice([3, 30, 700]))) for _ in range(40)]
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for row in personal_data.find(docs(texts)).collect():
+        text = texts[row.doc_id]
+        want = [("email", m.start(), m.end()) for m in email.finditer(text)]
+        want += [("ip", m.start(), m.end()) for m in address.finditer(text) if max(map(int, m[0].split("."))) < 256]
+        assert sorted((s.kind, s.start, s.end) for s in row.base if s.kind in ("email", "ip")) == sorted(want)
+
+
+def test_long_texts_take_little_time(docs):
+    texts = ["ab:" * 100_000, "1.2.3.4 " * 20_000, "a" * 300_000, "word " * 60_000]
+    start = time.monotonic()
+    found = {r.doc_id: len(r.spans) for r in personal_data.find(docs(texts)).collect()}
+    assert found == {0: 0, 1: 20_000, 2: 0, 3: 0} and time.monotonic() - start < 90
+
+
 def test_empty_tables(docs):
     empty = docs(ODD).limit(0)
     for operator in (quality_rules.ledger, exact_dedup.decide, minhash_dedup.group, personal_data.find):
