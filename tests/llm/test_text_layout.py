@@ -5,6 +5,7 @@ import os
 import random
 import re
 import struct
+import time
 import zlib
 
 import pytest
@@ -244,3 +245,25 @@ def test_long_runs_without_a_space_have_the_tokens_of_the_library():
 @pytest.mark.parametrize("operator", [packing.pack_documents, license_scan.scan])
 def test_empty_tables(docs, operator):
     assert operator(docs(["x"]).limit(0)).count() == 0
+
+
+def test_long_boilerplate_is_template(spark):
+    # Invented host whose fixed footer is longer than its stories, in plain elements.
+    def page(i):
+        return f"<div>Site name</div><div><p>Short story number {i} about {i * 7}</p></div><div>{'All rights reserved and more fine print. ' * 12}</div>"
+
+    pages = [(i, f"http://long.example/{i}", page(i)) for i in range(8)]
+    rows = html_extraction.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: f"Short story number {i} about {i * 7}" for i in range(8)}
+    assert html_extraction.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_deep_long_and_broken_pages(spark):
+    deep = [("<div>" * 1200 + f"deep text {i}" + "</div>" * 1200) for i in range(2)]
+    long = ["".join(f"<p>paragraph {i} {j}</p>" for j in range(3000)) for i in range(2)]
+    broken = ["<a " * 300_000 + str(i) for i in range(2)]
+    pages = [(n, f"http://{host}.example/{n}", html) for n, (host, html) in enumerate([(h, x) for h, both in (("d", deep), ("l", long), ("b", broken)) for x in both])]
+    start = time.monotonic()
+    rows = {r.page_id: r.text for r in html_extraction.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert time.monotonic() - start < 60
+    assert rows[0] == "deep text 0" and rows[3].count("\n") == 2999 and rows[4].startswith("<a <a")
