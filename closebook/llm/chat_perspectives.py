@@ -12,14 +12,15 @@ loss.  Positions are running sums over blocks of turns, so no task needs a whole
 conversation.
 
 Defined cases: turns are ordered by number, then role and text; a null turn number
-comes first; a null text is empty; a null role is the participant ``unknown``; turns
+comes first; a null text is empty; a null role is the participant ``unknown``; roles that differ in case or outer spaces are one
+participant; turn markers inside a text are broken up; turns
 without a conversation id form one conversation; a conversation of system turns alone
 has no perspective; repeated rows are turns of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.common import read
@@ -29,13 +30,18 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 BLOCK = 1024
 
 
+def plain(text: Column) -> Column:
+    """``text`` with spaces set into turn markers, so that nobody can write another's turn."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
 def render(turns: DataFrame) -> DataFrame:
     """One row per turn and perspective of ``turns`` (conv_id, turn, role, text)."""
     said = turns.select(
         "conv_id",
         F.col("turn").cast("long").alias("turn"),
-        F.coalesce(F.lower(F.trim("role")), F.lit("unknown")).alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("said"),
+        plain(F.coalesce(F.lower(F.trim("role")), F.lit("unknown"))).alias("speaker"),
+        plain(F.coalesce("text", F.lit(""))).alias("said"),
     )
     people = said.where("speaker != 'system'").select(F.col("conv_id").alias("_conv"), F.col("speaker").alias("perspective")).distinct()
     own = F.col("speaker") == F.col("perspective")

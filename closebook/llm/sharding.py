@@ -74,6 +74,10 @@ def placed(counts: dict[int, int], owner: list[int], room: list[int]) -> list[tu
                     waiting.popleft()
             if lap == 0 and cell in over and over[cell][0] < over[cell][1]:
                 waiting.append([cell, *over[cell]])
+    # With very many shards some own no cell; the walk does not come by them.
+    for cell, first, last in waiting:
+        for shard in range(len(room)):
+            first += put(cell, first, last - first, shard)
     return out
 
 
