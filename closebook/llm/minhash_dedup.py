@@ -19,14 +19,19 @@ documents are linked when their sets' Jaccard similarity is at least 0.8.
    a long list (thousands of edited copies) that would be too many, and is not
    needed.  Two linked sets x and y share at least 4/9 (|x| + |y|) shingles, so they
    share one *outside* the pivot unless each has that many inside it.  Members of long
-   lists are therefore posted again under their shingles outside the pivot, and
-   compared through the pivot itself only where both have enough inside.  This is
+   lists are therefore posted again under their shingles outside the pivot.  Pairs that
+   share none of these are found by what both *lack* of the pivot (:func:`lacking`), so
+   that a family is not compared pair by pair.  Where the pivot itself is edited, its
+   members share the shingles that it lost: such long lists get a second pivot, the
+   member most like the first, and are settled through that in the same way.  This is
    exact; no pair is left out because a list is long.
 6. A large family of copies meets again and again: its members share many lists, short
    and long, with other pivots.  Every member of long lists therefore has a *home*, the
    pivot of the largest family that it resembles.  Two members of one home are settled
    there by step 5 and are not compared for any other list that they share.
-7. A pair counts when its signatures collide often enough and its full shingle sets,
+7. Members of a list are matched by an *outline* first, two bits of each coordinate.
+   Signatures that agree in a coordinate agree in its bits, so none is missed.
+8. A pair counts when its signatures collide often enough and its full shingle sets,
    made from the whole texts again, are similar enough.
 
 Defined cases: texts without a word, and null texts, have an empty set and are
@@ -180,6 +185,19 @@ def postings(sets: DataFrame) -> DataFrame:
     return sets.select("id", "n_shingles", "signature").mapInPandas(posted, "token long, id long, common double, size long")
 
 
+def outlines(sets: DataFrame) -> DataFrame:
+    """(member, outline): two bits of each coordinate, as four numbers of 64 bits."""
+
+    def drawn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                values = np.frombuffer(b"".join(batch["signature"]), "<u4").reshape(-1, COORDINATES)
+                bits = [np.packbits((values >> bit & 1).astype(np.uint8), axis=1).view("<i8") for bit in (0, 1)]
+                yield pd.DataFrame({"member": batch["id"], "outline": np.hstack(bits).tolist()})
+
+    return sets.select("id", "signature").mapInPandas(drawn, "member long, outline array<long>")
+
+
 def colliding(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose signatures agree in enough coordinates, and all pairs from long lists."""
     one = sets.select("id", "signature")
@@ -197,7 +215,11 @@ def colliding(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """Per pair: ``linked``, the shingles of ``id`` and those ``inside`` the pivot; from long lists also the values to post it under again."""
+    """Per pair: ``linked``, the number of shingles of ``id``, of the pivot (``whole``) and of those in both (``inside``).
+
+    Pairs from long lists also have the shingles of ``id`` outside the pivot (``again``) and,
+    where :func:`lacking` needs them, those of the pivot that ``id`` lacks (``missing``).
+    """
     pairs = materialise(pairs)
     few = pairs.count() <= SENT_PAIRS
     texts = docs.select("doc_id", "text")
@@ -216,40 +238,66 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
                 both = int(inside.sum())
                 mark = np.uint64((pivot * 0x9E3779B97F4A7C15) % 2**64)
                 again = (a[~inside] ^ mark).astype(np.int64).tolist() if long else None
-                out.append((doc, pivot, 100 * both >= 80 * (len(a) + len(b) - both), again, both, len(a)))
-            yield pd.DataFrame(out, columns=["id", "pivot", "linked", "again", "inside", "size"])
+                missing = (np.setdiff1d(b, a, assume_unique=True) ^ mark).astype(np.int64).tolist() if long and lacking(len(a), len(b), both) else None
+                out.append((doc, pivot, 100 * both >= 80 * (len(a) + len(b) - both), again, missing, both, len(a), len(b)))
+            yield pd.DataFrame(out, columns=["id", "pivot", "linked", "again", "missing", "inside", "size", "whole"])
 
     return (
         side("id", "text")
         .join(side("pivot", "against").drop("long"), ["id", "pivot"])
-        .mapInPandas(judged, "id long, pivot long, linked boolean, again array<long>, inside long, size long")
+        .mapInPandas(judged, "id long, pivot long, linked boolean, again array<long>, missing array<long>, inside long, size long, whole long")
     )
 
 
-def outside(members: DataFrame) -> DataFrame:
-    """(token, id, pivot, size) of the rarest shingles of each member outside its pivot.
+def lacking(size: int, whole: int, inside: int) -> int:
+    """How many of the pivot's shingles that a member lacks it is posted under.
 
-    Linked sets share at least four fifths of each, so of any part of a set that they
-    share something of, one shared shingle is among its rarest fifth of the set plus one.
+    Let x and y be linked, of different components, and share no shingle outside the pivot
+    p.  One of them, say x, is not linked with p.  With i the shingles inside p, both then
+    lack at least a + b shingles of p in common, where a = 4/9 (|x| + |p|) - i(x) > 0 and
+    b = 4/9 |y| + 5/9 |p| - i(y) >= 0.  One of the common ones is therefore among the
+    first |p| - i(x) - a + 1 that x lacks, in any order that all members keep, and among
+    the first 4/9 (|p| - |y|), rounded up, that y lacks.  Edited copies as long as the
+    pivot are thus hardly posted at all.
+
+    Members of less than half the pivot's size lack too much of it; see :func:`linked_sets`.
     """
+    if 2 * size < whole or 5 * inside < 4 * size:
+        return 0
+    linked = 9 * inside >= 4 * (size + whole)
+    return max(0, -(-4 * (whole - size) // 9) if linked else whole + 1 + -4 * (size + whole) // 9)
+
 
-    def joined(again: pd.Series) -> np.ndarray:
-        return np.concatenate(again.to_numpy()).astype(np.int64).view(np.uint64)
+def rarest(members: DataFrame, column: str, most: Callable[[int, int, int], int]) -> DataFrame:
+    """(token, id, pivot, inside, size) of each member's rarest shingles in ``column``, ``most(size, whole, inside)`` of them."""
+    members = members.where(F.col(column).isNotNull())
 
-    counts = members.sparkSession.sparkContext.broadcast(frequencies(members, "again", joined))
+    def joined(shingles: pd.Series) -> np.ndarray:
+        return np.concatenate(shingles.to_numpy()).astype(np.int64).view(np.uint64)
+
+    counts = members.sparkSession.sparkContext.broadcast(frequencies(members, column, joined))
 
     def posted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rarest = []
-            for again, size in zip(batch["again"], batch["size"], strict=True):
-                found = np.asarray(again, np.int64)
-                order = np.lexsort((found, counts.value[buckets(found.view(np.uint64))]))
-                rarest.append(found[order[: size // 5 + 1]])
-            if rarest:
-                lengths = [len(r) for r in rarest]
-                yield pd.DataFrame({"token": np.concatenate(rarest), "id": np.repeat(batch["id"].to_numpy(), lengths), "pivot": np.repeat(batch["pivot"].to_numpy(), lengths), "size": np.repeat(batch["size"].to_numpy(), lengths)})
+            if len(batch):
+                first = []
+                for shingles, size, whole, inside in batch[[column, "size", "whole", "inside"]].itertuples(index=False):
+                    found = np.asarray(shingles, np.int64)
+                    order = np.lexsort((found, counts.value[buckets(found.view(np.uint64))]))
+                    first.append(found[order[: most(size, whole, inside)]])
+                lengths = [len(f) for f in first]
+                yield pd.DataFrame({"token": np.concatenate(first), **{c: np.repeat(batch[c].to_numpy(), lengths) for c in ("id", "pivot", "inside", "size")}})
 
-    return members.select("id", "pivot", "again", "size").mapInPandas(posted, "token long, id long, pivot long, size long")
+    return members.select("id", "pivot", column, "inside", "size", "whole").mapInPandas(posted, "token long, id long, pivot long, inside long, size long")
+
+
+def outside(size: int, whole: int, inside: int) -> int:
+    """How many of its shingles outside the pivot a member is posted under.
+
+    Linked sets share at least four fifths of each, so of any part of a set that they
+    share something of, one shared shingle is among its rarest fifth of the set plus one.
+    """
+    return size // 5 + 1
 
 
 def homes(members: DataFrame) -> DataFrame:
@@ -259,31 +307,53 @@ def homes(members: DataFrame) -> DataFrame:
     return members.join(families, "pivot").groupBy(F.col("id").alias("member")).agg(F.max(best)["pivot"].alias("home"))
 
 
-def crossing(posts: DataFrame, parts: DataFrame, home: DataFrame) -> DataFrame:
-    """Distinct pairs that share a list, lie in different components and are not settled by a common home.
+def family_posts(members: DataFrame) -> DataFrame:
+    """The lists through which members of one pivot meet: ``token``, ``id``, ``pivot``, ``size``, ``inside`` and ``near``.
 
-    ``posts`` has ``token``, ``id``, the ``size`` of the set, the ``pivot`` whose members alone
-    are in the list, if any, and ``inside`` where the list is that of all its members, else null.
-    Sets of which one is smaller than four fifths of the other cannot be linked.
+    ``near`` says how much a member resembles the pivot and is null in lists of members that
+    share nothing outside the pivot.
+    """
+    beyond = rarest(members, "again", outside).withColumn("near", F.expr("2 * inside - size"))
+    lacked = rarest(members, "missing", lacking)
+    # Of two linked sets, the greater has at most 5/4 of the other's size: both are in `lacked` or both are small parts of the pivot.
+    within = members.where("5 * inside >= 4 * size and 8 * size < 5 * whole").select(F.xxhash64("pivot").alias("token"), "id", "pivot", "inside", "size")
+    return beyond.unionByName(lacked.unionByName(within).withColumn("near", F.lit(None).cast("long")))
+
+
+def crossing(posts: DataFrame, parts: DataFrame, settled: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of lists that hold sets of different components not settled elsewhere, with the list's length ``n`` and its member ``next`` to the pivot.
+
+    ``settled`` has the home of each ``member``; two members of one home are settled there.
     """
     elsewhere = F.when(~F.col("home").eqNullSafe(F.col("pivot")), F.col("home"))
     placed = (
         posts.join(parts, posts["id"] == parts["node"], "left")
-        .join(home, posts["id"] == home["member"], "left")
-        .select("token", "id", "inside", "size", F.coalesce("component", "id").alias("part"), elsewhere.alias("settled"))
+        .join(settled, posts["id"] == settled["member"], "left")
+        .select("token", "id", "inside", "near", "size", F.coalesce("component", "id").alias("part"), elsewhere.alias("settled"))
     )
     lists = placed.groupBy("token").agg(
-        F.min("part").alias("a"), F.max("part").alias("b"), F.min("settled").alias("c"), F.max("settled").alias("d"), F.count_if(F.col("settled").isNull()).alias("free")
-    )
-    placed = materialise(placed.join(lists.where("a < b and (free > 0 or c < d)").select("token"), "token"))
-    other = placed.select(
-        "token", F.col("id").alias("pivot"), F.col("part").alias("other"), F.col("inside").alias("inside_2"), F.col("size").alias("size_2"), F.col("settled").alias("settled_2")
+        F.min("part").alias("a"), F.max("part").alias("b"), F.min("settled").alias("c"), F.max("settled").alias("d"), F.count_if(F.col("settled").isNull()).alias("free"),
+        F.count("*").alias("n"), F.max(F.struct("near", "id"))["id"].alias("next"),
     )
+    placed = placed.join(lists.where("a < b and (free > 0 or c < d)").select("token", "n", "next"), "token")
+    drawn = outlines(sets)
+    return materialise(placed.join(drawn, placed["id"] == drawn["member"]).drop("member"))
+
+
+def matching(placed: DataFrame) -> DataFrame:
+    """Distinct pairs that share a list, lie in different components and are not settled by a common home.
+
+    Sets of which one is smaller than four fifths of the other, or whose outlines differ in
+    too many coordinates, cannot be linked.
+    """
+    other = placed.select("token", *[F.col(c).alias(f"{c}_2") for c in ("id", "part", "inside", "near", "size", "settled", "outline")])
     possible = (
-        "part < other and 5 * least(size, size_2) >= 4 * greatest(size, size_2) and coalesce(settled != settled_2, true)"
-        " and (inside is null or 9 * least(inside, inside_2) >= 4 * (size + size_2))"
+        "part < part_2 and 5 * least(size, size_2) >= 4 * greatest(size, size_2) and coalesce(settled != settled_2, true)"
+        " and (near is not null or inside is null or 9 * least(inside, inside_2) >= 4 * (size + size_2))"
+        " and bit_count((outline[0] ^ outline_2[0]) | (outline[2] ^ outline_2[2]))"
+        f" + bit_count((outline[1] ^ outline_2[1]) | (outline[3] ^ outline_2[3])) <= {COORDINATES - MATCHES}"
     )
-    return placed.join(other, "token").where(possible).select("id", "pivot").distinct().withColumn("long", F.lit(False))
+    return placed.join(other, "token").where(possible).select("id", F.col("id_2").alias("pivot")).distinct().withColumn("long", F.lit(False))
 
 
 def linked_sets(sets: DataFrame, docs: DataFrame, width: int) -> DataFrame:
@@ -297,12 +367,19 @@ def linked_sets(sets: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     parts = components(links, "id", "pivot")
     none = F.lit(None).cast("long")
     members = first.where(F.col("again").isNotNull())
-    beyond = outside(members).select("token", "id", "pivot", none.alias("inside"), "size")
-    within = members.where("5 * inside >= 4 * size").select(F.xxhash64("pivot").alias("token"), "id", "pivot", "inside", "size")
-    short = listed.where(~F.col("long")).select("token", "id", none.alias("pivot"), none.alias("inside"), "size")
-    rest = crossing(short.union(beyond).union(within), parts, materialise(homes(members)))
-    second = compared(colliding(rest, sets), docs, width).where("linked").select("id", "pivot")
-    return components(links.union(second), "id", "pivot")
+    short = listed.where(~F.col("long")).select("token", "id", none.alias("pivot"), none.alias("inside"), none.alias("near"), "size")
+    placed = crossing(short.unionByName(family_posts(members)), parts, materialise(homes(members)), sets)
+    long = (F.col("n") > LONG) & F.col("near").isNotNull()
+    pairs = matching(placed.where(~long))
+    stars = placed.where(long & (F.col("id") != F.col("next"))).select("id", F.col("next").alias("pivot"), F.lit(True).alias("long")).distinct()
+    second = materialise(compared(colliding(stars, sets), docs, width))
+    if not second.isEmpty():
+        links = links.union(second.where("linked").select("id", "pivot"))
+        parts = components(links, "id", "pivot")
+        nowhere = sets.select(F.col("id").alias("member"), none.alias("home")).where("false")
+        pairs = pairs.union(matching(crossing(family_posts(second), parts, nowhere, sets))).distinct()
+    third = compared(colliding(pairs, sets), docs, width).where("linked").select("id", "pivot")
+    return components(links.union(third), "id", "pivot")
 
 
 def group(docs: DataFrame, width: int = SHINGLE) -> DataFrame:

@@ -84,11 +84,11 @@ def edited(text, seed, share):
     return " ".join(f"w{rng.random()}" if rng.random() < share else w for w in text.split())
 
 
-@pytest.mark.parametrize(("copies", "width"), [(12, 4), (130, 4), (12, 5)])
-def test_near_groups_match_all_pairs(docs, copies, width):
-    """With 130 edited copies the posting lists are long and are settled through their pivot."""
+@pytest.mark.parametrize(("copies", "width", "original"), [(12, 4, True), (130, 4, True), (12, 5, True), (130, 5, False)])
+def test_near_groups_match_all_pairs(docs, copies, width, original):
+    """With 130 edited copies the posting lists are long and are settled through a pivot, itself edited if the original is not there."""
     base = prose(5, 150)
-    texts = [*ODD, base, *[edited(base, i, 0.01 + 0.05 * (i % 5) / 5) for i in range(copies)], *[edited(base, i, 0.3) + prose(i, 40) for i in range(5)]]
+    texts = [*ODD, *[base] * original, *[edited(base, i, 0.01 + 0.05 * (i % 5) / 5) for i in range(copies)], *[" ".join(base.split()[i:]) for i in range(4, copies // 4)], *[edited(base, i, 0.3) + prose(i, 40) for i in range(5)]]
     sets = []
     for t in texts:
         words = re.findall(rb"[^\x20\x09-\x0d]+", (t or "").encode().lower())
