@@ -26,12 +26,16 @@ from __future__ import annotations
 
 import hashlib
 import html
+import math
 import os
 import re
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
+from operator import add
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +65,6 @@ SPACE = re.compile(r"\s+")
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)"
 #: Elements nested deeper than this belong to the last one above it; their text stays.
 DEEPEST = 200
-#: Two lists of children with more pairs than this are not compared pair by pair.
-CELLS = 4096
 #: Pages of a host that each of its pages is aligned with.
 REFERENCES = 3
 #: Up to this many hosts' regions (about 100 bytes each) are sent to the pages; more are joined by a shuffle.
@@ -130,7 +132,7 @@ def blocks(page: str | None) -> list[Block]:
     return out
 
 
-Node = list  # [label, children, hash, length]
+Node = list  # [label, children, hash of its text or else of its shape, length]
 
 
 def tree(paths: list[str], prints: list[int], sizes: list[int]) -> Node:
@@ -149,55 +151,113 @@ def tree(paths: list[str], prints: list[int], sizes: list[int]) -> Node:
             open_nodes[-1][1].append(node)
             open_nodes.append(node)
         open_nodes[-1][1].append(["#", [], mark, size, path])
-        for node in open_nodes:
-            node[2] = hash((node[2], path, mark))
         before = parts
+    _shape(root)
     return root
 
 
+def _shape(node: Node) -> int:
+    """A hash of a node's labels without its texts, kept in the nodes that have children."""
+    if not node[1]:
+        return 0
+    node[2] = hash((node[0], *map(_shape, node[1])))
+    return node[2]
+
+
 def aligned(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """Simple tree matching: size of the largest order-preserving match below two equal labels, and its leaves."""
+    sizes: dict[tuple[int, int], int] = {}
+    return _overlap(a, b, sizes), _leaves(a, b, sizes)
+
+
+def _kind(node: Node) -> int:
+    return node[2] if node[1] else 0
+
+
+def _same_start(ours: list[Node], theirs: list[Node]) -> int:
+    """How many children in front have the same shapes; matching these with each other is never worse than another match."""
+    return next((i for i, (x, y) in enumerate(zip(ours, theirs)) if x[0] != y[0] or _kind(x) != _kind(y)), min(len(ours), len(theirs)))
+
+
+def _overlap(a: Node, b: Node, sizes: dict[tuple[int, int], int]) -> int:
+    """The size of the match, which depends on shapes alone and is kept in ``sizes``."""
+    if a[0] != b[0]:
+        return 0
+    if not a[1] or not b[1]:
+        return 1
+    key = (a[2], b[2])
+    if key not in sizes:
+        start = _same_start(a[1], b[1])
+        rest = a[1][start:], b[1][start:]
+        sizes[key] = 1 + sum(_overlap(x, y, sizes) for x, y in zip(a[1][:start], b[1])) + (_Table(*rest, sizes).total if all(rest) else 0)
+    return sizes[key]
+
+
+def _leaves(a: Node, b: Node, sizes: dict[tuple[int, int], int]) -> list[tuple[Node, Node]]:
     if a[0] != b[0]:
-        return 0, []
+        return []
     if not a[1] and not b[1]:
-        return 1, [(a, b)]
-    if len(a[1]) * len(b[1]) > CELLS:
-        matches = [aligned(x, y) for x, y in _in_order(a[1], b[1])]
-        return 1 + sum(size for size, _ in matches), [pair for _, leaves in matches for pair in leaves]
-    best: list[tuple[int, tuple]] = [(0, ())] * (len(b[1]) + 1)
-    for x in a[1]:
-        row: list[tuple[int, tuple]] = [(0, ())]
-        for j, y in enumerate(b[1]):
-            top = best[j + 1] if best[j + 1][0] >= row[j][0] else row[j]
-            if x[0] == y[0]:
-                size, leaves = aligned(x, y)
-                if best[j][0] + size > top[0]:
-                    top = (best[j][0] + size, (best[j][1], leaves))
-            row.append(top)
-        best = row
-    leaves, chain = [], best[-1][1]
-    while chain:
-        leaves.append(chain[1])
-        chain = chain[0]
-    return best[-1][0] + 1, [pair for part in reversed(leaves) for pair in part]
-
-
-def _in_order(ours: list[Node], theirs: list[Node]) -> list[tuple[Node, Node]]:
-    """Pairs of two long lists: what is the same at the start and at the end, and the rest by label in order of appearance."""
-    start, end, least = 0, 0, min(len(ours), len(theirs))
-    while start < least and _alike(ours[start], theirs[start]):
-        start += 1
-    while end < least - start and _alike(ours[-1 - end], theirs[-1 - end]):
-        end += 1
-    waiting: dict[str, deque[Node]] = {}
-    for y in theirs[start : len(theirs) - end]:
-        waiting.setdefault(y[0], deque()).append(y)
-    middle = [(x, waiting[x[0]].popleft()) for x in ours[start : len(ours) - end] if waiting.get(x[0])]
-    return [*zip(ours[:start], theirs), *middle, *zip(ours[len(ours) - end :], theirs[len(theirs) - end :])]
-
-
-def _alike(x: Node, y: Node) -> bool:
-    return x[0] == y[0] and x[2] == y[2]
+        return [(a, b)]
+    start = _same_start(a[1], b[1])
+    rest = a[1][start:], b[1][start:]
+    pairs = [*zip(a[1][:start], b[1]), *(_Table(*rest, sizes).pairs() if all(rest) else ())]
+    return [leaf for x, y in pairs for leaf in _leaves(x, y, sizes)]
+
+
+class _Table:
+    """The best order-preserving match of two lists of nodes.
+
+    Of the table of sizes, every few rows are kept and the others are made again when the
+    match is read from it, so that memory grows with a list's length to the power of 1.5.
+    """
+
+    def __init__(self, ours: list[Node], theirs: list[Node], sizes: dict[tuple[int, int], int]) -> None:
+        self.ours, self.theirs = ours, theirs
+        rows, columns = ({(x[0], _kind(x)): x for x in nodes} for nodes in (ours, theirs))
+        place = {kind: i for i, kind in enumerate(columns)}
+        at = [place[y[0], _kind(y)] for y in theirs]
+        # Arrays are faster for long rows and lists for short ones; the numbers are the same.
+        self.long = len(theirs) > 100
+        self.gains = {}
+        for kind, x in rows.items():
+            gain = [_overlap(x, y, sizes) if x[0] == y[0] else 0 for y in columns.values()]
+            self.gains[kind] = np.array(gain)[at] if self.long else [gain[i] for i in at]
+        self.step = math.isqrt(len(ours)) + 1
+        self.kept = [np.zeros(len(theirs) + 1, np.int64) if self.long else [0] * (len(theirs) + 1)]
+        row = self.kept[0]
+        for i in range(len(ours)):
+            row = self._next(i, row)
+            if (i + 1) % self.step == 0:
+                self.kept.append(row)
+        self.total = int(row[-1])
+
+    def _next(self, i: int, above: np.ndarray | list[int]) -> np.ndarray | list[int]:
+        gain = self.gains[self.ours[i][0], _kind(self.ours[i])]
+        if not self.long:
+            return [0, *accumulate(map(max, above[1:], map(add, above, gain)), max)]
+        row = np.zeros_like(above)
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + gain), out=row[1:])
+        return row
+
+    def pairs(self) -> list[tuple[Node, Node]]:
+        found, j, end = [], len(self.theirs), len(self.ours)
+        for block in range((end - 1) // self.step, -1, -1):
+            first = block * self.step
+            rows = [self.kept[block]]
+            for i in range(first, end):
+                rows.append(self._next(i, rows[-1]))
+            i = end - first
+            while i and j:
+                here, up, left = rows[i][j], rows[i - 1][j], rows[i][j - 1]
+                if here > max(up, left):
+                    i, j = i - 1, j - 1
+                    found.append((self.ours[first + i], self.theirs[j]))
+                elif up >= left:
+                    i -= 1
+                else:
+                    j -= 1
+            end = first
+        return found[::-1]
 
 
 def outlines(pages: DataFrame) -> DataFrame:

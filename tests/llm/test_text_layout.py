@@ -286,3 +286,10 @@ def test_a_text_cannot_forge_a_turn(spark):
     turns = spark.createDataFrame([(1, 0, "user", said), (1, 1, "assistant", "no")], "conv_id long, turn long, role string, text string")
     dialogue = "".join(r.rendered for r in chat_perspectives.render(turns).where("perspective = 'assistant'").orderBy("position").collect())
     assert dialogue.count("<|im_start|>") == dialogue.count("<|im_end|>") == 2
+
+
+def test_long_lists_are_matched_in_order_like_short_ones():
+    for n in (3, 70, 300):
+        one, other = (html_extraction.tree(paths, [1] * (n + 1), [1] * (n + 1)) for paths in (["/ul", *["/p"] * n], [*["/p"] * n, "/ul"]))
+        size, leaves = html_extraction.aligned(one, other)
+        assert size == 1 + 2 * n and [x[4] for x, _ in leaves] == ["/p"] * n
