@@ -18,7 +18,7 @@ from closebook.streaming.common import check_line_stream, read_batches, start, w
 
 
 def start_check_ingest(spark: SparkSession, landing_root: str, table_dir: str, quarantine_dir: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                       max_bytes_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # both tables are written from one reading of the files
         good, bad = split_by_date(batch)
@@ -26,7 +26,7 @@ def start_check_ingest(spark: SparkSession, landing_root: str, table_dir: str, q
         write_batch(bad, quarantine_dir, batch_id)
         batch.unpersist()
 
-    stream = check_line_stream(spark, landing_root, max_files_per_trigger)
+    stream = check_line_stream(spark, landing_root, max_bytes_per_trigger)
     return start(stream, handle, checkpoint, available_now)
 
 

@@ -29,13 +29,13 @@ def known_contents(lines: DataFrame) -> DataFrame:
 
 
 def start_check_dedup(spark: SparkSession, landing_root: str, contents_dir: str, clean_dir: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                      max_bytes_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, contents_dir, batch_id)
         fresh = spark.read.parquet(batch_path(contents_dir, batch_id)).where("is_new")
         write_batch(fresh.select("first.source_file", "first.source_row", *CONTENT_COLUMNS), clean_dir, batch_id)
 
-    contents = known_contents(check_line_stream(spark, landing_root, max_files_per_trigger, as_given=True))
+    contents = known_contents(check_line_stream(spark, landing_root, max_bytes_per_trigger, as_given=True))
     return start(contents, handle, checkpoint, available_now, output_mode="update")
 
 

@@ -45,3 +45,14 @@ def test_late_lines_change_their_own_month_only(spark, scratch):
     assert before["201609"] == after["201609"] and before["201608"] != after["201608"]
     found = {str(r.day): (r.lines, r.cash) for r in totals.read_totals(spark, f"{scratch}/totals", ["day", "lines", "cash"]).collect()}
     assert found == {"2016-08-01": (1, Decimal(3)), "2016-08-02": (3, Decimal(9)), "2016-09-01": (1, Decimal(3))}
+
+
+def test_many_small_files_pass_in_one_batch(spark, scratch):
+    for number in range(6):
+        land(f"{scratch}/in", number, ["20160901"])
+    size = os.path.getsize(f"{scratch}/in/2016/201609/ck2016-09-30_0000.csv")
+    for name, limit, batches in (("one", 100 * size, 1), ("three", 2 * size, 3)):
+        run = f"{scratch}/{name}"
+        dedup.start_check_dedup(spark, f"{scratch}/in", f"{run}/contents", f"{run}/clean", f"{run}/ckpt", max_bytes_per_trigger=limit).awaitTermination()
+        assert len([f for f in os.listdir(f"{run}/contents") if f.startswith("batch_id=")]) == batches
+        assert [r.copies for r in dedup.deduplicated_lines(spark, f"{run}/contents").collect()] == [6]
