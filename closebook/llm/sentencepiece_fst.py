@@ -29,7 +29,8 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,10 @@ NORMAL, BYTE = 1, 6
 #: Words, and characters in them, remembered by a Python worker before it starts anew; bounds its memory.
 REMEMBERED = 400_000
 REMEMBERED_CHARACTERS = 10_000_000
+#: Neighbours remembered in the same way.
+REMEMBERED_PAIRS = 500_000
+#: Documents whose ids are held at once.
+TOGETHER = 500
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
 
@@ -58,7 +63,12 @@ class Transducer:
             bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in proto.pieces
         ]
         self.joined = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
-        self.longest = max(map(len, self.ids))
+        #: Lengths of the pieces that end in the same three characters, the longest first, and 2.
+        self.lengths: dict[str, list[int]] = {}
+        for length, tail in sorted({(len(p), p[-3:]) for p in self.ids if len(p) > 2}, reverse=True):
+            self.lengths.setdefault(tail, []).append(length)
+        for found in self.lengths.values():
+            found.append(2)
         if any(SPACE in p.lstrip(SPACE) or ("\n" in p and len(p) > 1) for p in self.ids):
             raise ValueError("pieces may hold spaces at their start only")
         self.ends: dict[str, list[tuple[str, float]]] = {}
@@ -98,7 +108,7 @@ class Transducer:
         """Whether merging can leave ``a`` and ``b`` side by side; a character without a piece merges with nothing."""
         found = self.free.get((a, b))
         if found is None:
-            found = self.free[a, b] = self.made(b) and (a not in self.order or self.undisturbed(a, b))
+            found = self.free[a, b] = self.made(b) and (a not in self.order or self.made(a) and self.undisturbed(a, b))
         return found
 
     def path(self, word: str) -> list[str]:
@@ -107,14 +117,14 @@ class Transducer:
         Every beginning of a word has one path of finite weight, so one last piece per
         position is all that the search keeps.
         """
-        last = [""]
-        order, free, longest = self.order, self.free, self.longest
-        for end in range(1, len(word) + 1):
+        last = ["", word[0]]
+        order, free, lengths, pairs = self.order, self.free, self.lengths, [2]
+        for end in range(2, len(word) + 1):
             best = word[end - 1]
-            for start in range(end - longest if end > longest else 0, end):
-                piece = word[start:end]
+            for length in lengths.get(word[end - 3 : end], pairs) if end > 2 else pairs:
+                piece = word[end - length : end] if length <= end else ""
                 if piece in order:
-                    pair = (last[start], piece)
+                    pair = (last[end - length], piece)
                     if free[pair] if pair in free else self.adjacent(*pair):
                         best = piece
                         break
@@ -154,6 +164,8 @@ class Transducer:
         if len(known) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
             known.clear()
             self.characters = 0
+        if len(self.free) > REMEMBERED_PAIRS:
+            self.free.clear()
         for word in words:
             if word not in known:
                 self.word(word)
@@ -171,18 +183,28 @@ def compiled(model: bytes) -> Transducer:
     return Transducer(model)
 
 
+def listed(ids: list[bytes]) -> pa.ListArray:
+    """One list of 32-bit numbers per item, without a Python object for each number."""
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    numbers = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), numbers)
+
+
 def tokenised(docs: DataFrame, model: bytes) -> DataFrame:
     """Per row: ``doc_id``, ``ids``, and whether decoding them gives the text again."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fst = compiled(shared.value)
         for batch in batches:
-            ids = [fst.encode(t) for t in batch["text"]]
-            back = [zlib.crc32(fst.decode(i).encode()) == zlib.crc32((t or "").replace(SPACE, " ").encode()) for i, t in zip(ids, batch["text"], strict=True)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [array("i", i).tolist() for i in ids], "round_trip": back})
-
-    return docs.select("doc_id", "text").mapInPandas(encoded, "doc_id long, ids array<int>, round_trip boolean")
+            for at in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(at, TOGETHER)
+                texts = part["text"].to_pylist()
+                ids = [fst.encode(t) for t in texts]
+                back = [zlib.crc32(fst.decode(i).encode()) == zlib.crc32((t or "").replace(SPACE, " ").encode()) for i, t in zip(ids, texts, strict=True)]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], listed(ids), pa.array(back)], names=["doc_id", "ids", "round_trip"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encoded, "doc_id long, ids array<int>, round_trip boolean")
 
 
 def run_sentencepiece(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:

@@ -293,3 +293,22 @@ def test_long_lists_are_matched_in_order_like_short_ones():
         one, other = (html_extraction.tree(paths, [1] * (n + 1), [1] * (n + 1)) for paths in (["/ul", *["/p"] * n], [*["/p"] * n, "/ul"]))
         size, leaves = html_extraction.aligned(one, other)
         assert size == 1 + 2 * n and [x[4] for x, _ in leaves] == ["/p"] * n
+
+
+def test_token_lists_and_remembered_neighbours_stay_small(monkeypatch):
+    import tracemalloc
+
+    ids = [struct.pack("<1000i", *range(1000, 2000))] * 1000 + [b""]
+    tracemalloc.start()
+    lists = sentencepiece_fst.listed(ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # A million numbers of four bytes; as Python objects they would take nine times as much.
+    assert peak < 10_000_000 and lists[999].as_py() == [*range(1000, 2000)] and lists[1000].as_py() == [] and len(lists) == 1001
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        fst = sentencepiece_fst.Transducer(file.read())
+    monkeypatch.setattr(sentencepiece_fst, "REMEMBERED_PAIRS", 10)
+    first = fst.encode("several words that are made of many pieces")
+    assert len(fst.free) > 10
+    fst.encode("a")
+    assert len(fst.free) < 10 and fst.encode("several words that are made of many pieces") == first
