@@ -56,3 +56,15 @@ def test_many_small_files_pass_in_one_batch(spark, scratch):
         dedup.start_check_dedup(spark, f"{scratch}/in", f"{run}/contents", f"{run}/clean", f"{run}/ckpt", max_bytes_per_trigger=limit).awaitTermination()
         assert len([f for f in os.listdir(f"{run}/contents") if f.startswith("batch_id=")]) == batches
         assert [r.copies for r in dedup.deduplicated_lines(spark, f"{run}/contents").collect()] == [6]
+
+
+def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, scratch):
+    few = 2 * spark.sparkContext.defaultParallelism
+    for number in range(few + 33):
+        land(f"{scratch}/in", number, ["20160901"])
+    query = totals.start_daily_agent_revenue(spark, f"{scratch}/in", f"{scratch}/totals", f"{scratch}/ckpt")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= max(few, 8)
+    assert [r.lines for r in totals.read_totals(spark, f"{scratch}/totals", ["lines"]).collect()] == [few + 33]
