@@ -12,7 +12,7 @@ from decimal import Decimal
 from closebook import schemas
 from closebook.functions.ids import digit_id
 from closebook.plans import close, pending_history
-from closebook.sources import sinks
+from closebook.sources import csv_files, sinks
 from closebook.sources.tables import read_table
 
 # Made-up raw lines: a check, a PEL listing and a MOR listing, in the order of their headers.
@@ -80,3 +80,22 @@ def test_history_has_one_row_for_each_listed_item(spark, odd_dir):
         found = pending_history.as_of(history, day)
         assert Counter(r.lt for r in found.collect()) == Counter(r[0] for r in listed.collect()), day
     assert pending_history.as_of(history, date(2015, 1, 31)).count() == 0
+
+
+def test_lines_of_large_files_are_neither_shuffled_nor_sorted(spark, scratch):
+    for day in ("2016-08-31", "2016-09-30"):
+        write_csv(f"{scratch}/{day}.csv", schemas.MOR_PENDING_HEADERS, [MOR, MOR])
+    lines = csv_files.large_files(spark, f"{scratch}/*.csv", schemas.MOR_PENDING_HEADERS)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted((r._file_name, r._row) for r in lines.collect()) == [(f"{d}.csv", n) for d in ("2016-08-31", "2016-09-30") for n in (0, 1)]
+
+
+def test_partitioned_writes_keep_all_rows_and_the_callers_setting(spark, scratch):
+    name = sinks.SIDE_BY_SIDE[0]
+    before = spark.conf.get(name)
+    rows = spark.range(0, 60, 1, 2).selectExpr("id", "id % 6 AS part")
+    for write in (sinks.write_partitioned_table,):
+        write(rows, f"{scratch}/table", ["part"])
+        assert Counter((r.id, r.part) for r in spark.read.parquet(f"{scratch}/table").collect()) == Counter((i, i % 6) for i in range(60))
+    assert spark.conf.get(name) == before
