@@ -95,7 +95,7 @@ def test_partitioned_writes_keep_all_rows_and_the_callers_setting(spark, scratch
     name = sinks.SIDE_BY_SIDE[0]
     before = spark.conf.get(name)
     rows = spark.range(0, 60, 1, 2).selectExpr("id", "id % 6 AS part")
-    for write in (sinks.write_partitioned_table,):
+    for write in (sinks.write_partitioned_table, sinks.replace_table):
         write(rows, f"{scratch}/table", ["part"])
         assert Counter((r.id, r.part) for r in spark.read.parquet(f"{scratch}/table").collect()) == Counter((i, i % 6) for i in range(60))
     assert spark.conf.get(name) == before
