@@ -14,7 +14,8 @@ documents are linked when their sets' Jaccard similarity is at least 0.8.
    coordinate values over the whole corpus.
 4. In every list each document is first compared with one of them, the pivot: the
    one whose values are the most common, which tends to be what the others were
-   copied from.  Linked documents become components.
+   copied from.  Linked documents become components.  The copies of one text fill many
+   long lists; these share the pivot of the largest family (:func:`handed_on`).
 5. In a short list, the pairs that lie in different components are compared too.  In
    a long list (thousands of edited copies) that would be too many, and is not
    needed.  Two linked sets x and y share at least 4/9 (|x| + |y|) shingles, so they
@@ -214,6 +215,25 @@ def colliding(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def handed_on(stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (id, pivot) of long lists, with one pivot for lists whose pivots are copies of each other; adds ``long``.
+
+    Any document can be the pivot of a list.  The copies of a text fill many lists, each with
+    a pivot of its own among them; a pivot that resembles the pivot of a larger family hands
+    its members on to that one, so that each is compared and posted once and not per list.
+    """
+    families = materialise(stars.groupBy("pivot").agg(F.count("*").alias("n")))
+    own = families.select(F.col("pivot").alias("id"), F.col("n").alias("own"))
+    greater = stars.join(families, "pivot").join(own, "id").where("n > own or n = own and pivot > id")
+    alike = materialise(colliding(greater.select("id", "pivot", F.lit(False).alias("long")), sets).select("id", "pivot"))
+    # One step only, to pivots that keep their members: what resembles a copy of a copy may not resemble the first.
+    heads = alike.join(alike.select(F.col("id").alias("pivot")).distinct(), "pivot", "left_anti").join(families, "pivot")
+    heads = heads.groupBy(F.col("id").alias("pivot")).agg(F.max(F.struct("n", "pivot"))["pivot"].alias("head"))
+    moved = stars.join(heads, "pivot", "left").select("id", "pivot", F.coalesce("head", "pivot").alias("head"))
+    moved = moved.select("id", "head").union(moved.where("pivot != head").select("pivot", "head"))
+    return moved.where("id != head").distinct().select("id", F.col("head").alias("pivot"), F.lit(True).alias("long"))
+
+
 def compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Per pair: ``linked``, the number of shingles of ``id``, of the pivot (``whole``) and of those in both (``inside``).
 
@@ -361,14 +381,15 @@ def linked_sets(sets: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     posts = materialise(postings(sets))
     lists = posts.groupBy("token").agg(F.max(F.struct("common", "id"))["id"].alias("pivot"), F.count("*").alias("n")).where("n > 1")
     listed = materialise(posts.join(lists, "token").select("token", "id", "size", "pivot", (F.col("n") > LONG).alias("long")))
-    stars = listed.where("id != pivot").groupBy("id", "pivot").agg(F.max("long").alias("long"))
+    long = materialise(listed.where("long and id != pivot").select("id", "pivot").distinct())
+    stars = listed.where("not long and id != pivot").select("id", "pivot", "long").union(handed_on(long, sets)).groupBy("id", "pivot").agg(F.max("long").alias("long"))
     first = materialise(compared(colliding(stars, sets), docs, width))
     links = first.where("linked").select("id", "pivot")
     parts = components(links, "id", "pivot")
     none = F.lit(None).cast("long")
     members = first.where(F.col("again").isNotNull())
     short = listed.where(~F.col("long")).select("token", "id", none.alias("pivot"), none.alias("inside"), none.alias("near"), "size")
-    placed = crossing(short.unionByName(family_posts(members)), parts, materialise(homes(members)), sets)
+    placed = crossing(short.unionByName(materialise(family_posts(members))), parts, materialise(homes(members)), sets)
     long = (F.col("n") > LONG) & F.col("near").isNotNull()
     pairs = matching(placed.where(~long))
     stars = placed.where(long & (F.col("id") != F.col("next"))).select("id", F.col("next").alias("pivot"), F.lit(True).alias("long")).distinct()
@@ -377,7 +398,7 @@ def linked_sets(sets: DataFrame, docs: DataFrame, width: int) -> DataFrame:
         links = links.union(second.where("linked").select("id", "pivot"))
         parts = components(links, "id", "pivot")
         nowhere = sets.select(F.col("id").alias("member"), none.alias("home")).where("false")
-        pairs = pairs.union(matching(crossing(family_posts(second), parts, nowhere, sets))).distinct()
+        pairs = pairs.union(matching(crossing(materialise(family_posts(second)), parts, nowhere, sets))).distinct()
     third = compared(colliding(pairs, sets), docs, width).where("linked").select("id", "pivot")
     return components(links.union(third), "id", "pivot")
 

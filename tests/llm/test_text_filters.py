@@ -111,6 +111,15 @@ def test_near_groups_match_all_pairs(docs, copies, width, original):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_a_pivot_hands_its_members_to_the_text_it_is_a_copy_of(docs, spark):
+    """Lists of one family share a pivot; the list of an unlike text keeps its own."""
+    base = prose(5, 150)
+    sets = minhash_dedup.sketches(docs([base, *[edited(base, i, 0.01) for i in range(1, 7)], prose(6, 150)]), 4).withColumnRenamed("doc_id", "id")
+    stars = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 0), (5, 1), (2, 1), (6, 7), (2, 7)], "id long, pivot long")
+    found = sorted(map(tuple, minhash_dedup.handed_on(stars, sets).collect()))
+    assert found == [(1, 0, True), (2, 0, True), (2, 7, True), (3, 0, True), (4, 0, True), (5, 0, True), (6, 7, True)]
+
+
 def test_near_copies_go_by_five_words_and_row_by_row(spark):
     base = prose(7, 200).split()
     apart = " ".join("new" if i in (30, 70, 110, 150, 190) else w for i, w in enumerate(base))  # similarity 0.81 by four words, 0.77 by five
