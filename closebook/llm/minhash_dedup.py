@@ -61,7 +61,7 @@ SHINGLE, WIDEST = 5, 16
 BUCKETS = 1 << 18
 #: Lists with more documents than this are settled through their pivot.
 LONG = 50
-#: Up to this many pairs (16 bytes each) are sent to the texts; more are joined by a shuffle.
+#: Up to this many pairs (16 bytes each) are sent to the signatures and texts; more are joined by a shuffle.
 SENT_PAIRS = 1_000_000
 
 _RANDOM = np.random.default_rng(20)
@@ -200,9 +200,16 @@ def outlines(sets: DataFrame) -> DataFrame:
 
 
 def colliding(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose signatures agree in enough coordinates, and all pairs from long lists."""
+    """The pairs whose signatures agree in enough coordinates, and all pairs from long lists.
+
+    Few pairs are sent to the signatures, so that only those that they name are shuffled.
+    """
+    pairs = materialise(pairs)
     one = sets.select("id", "signature")
     other = sets.select(F.col("id").alias("pivot"), F.col("signature").alias("against"))
+    if pairs.count() <= SENT_PAIRS:
+        other = other.join(F.broadcast(pairs.select("pivot").distinct()), "pivot", "left_semi")
+        pairs = F.broadcast(pairs)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -210,7 +217,7 @@ def colliding(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 a, b = (np.frombuffer(b"".join(batch[c]), "<u4").reshape(-1, COORDINATES) for c in ("signature", "against"))
                 yield batch.loc[((a == b).sum(axis=1) >= MATCHES) | batch["long"], ["id", "pivot", "long"]]
 
-    return pairs.join(one, "id").join(other, "pivot").select("id", "pivot", "long", "signature", "against").mapInPandas(
+    return one.join(pairs, "id").join(other, "pivot").select("id", "pivot", "long", "signature", "against").mapInPandas(
         counted, "id long, pivot long, long boolean"
     )
 

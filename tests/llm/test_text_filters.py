@@ -120,6 +120,13 @@ def test_a_pivot_hands_its_members_to_the_text_it_is_a_copy_of(docs, spark):
     assert found == [(1, 0, True), (2, 0, True), (2, 7, True), (3, 0, True), (4, 0, True), (5, 0, True), (6, 7, True)]
 
 
+def test_few_pairs_shuffle_only_the_signatures_that_they_name(docs, spark):
+    sets = minhash_dedup.sketches(docs([prose(5, 150), edited(prose(5, 150), 1, 0.01), *[prose(i, 20) for i in range(10, 30)]]), 4).withColumnRenamed("doc_id", "id")
+    found = minhash_dedup.colliding(spark.createDataFrame([(1, 0, False), (2, 0, False), (3, 0, True)], "id long, pivot long, long boolean"), sets)
+    assert found._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") >= 2
+    assert sorted(map(tuple, found.collect())) == [(1, 0, False), (3, 0, True)]
+
+
 def test_near_copies_go_by_five_words_and_row_by_row(spark):
     base = prose(7, 200).split()
     apart = " ".join("new" if i in (30, 70, 110, 150, 190) else w for i, w in enumerate(base))  # similarity 0.81 by four words, 0.77 by five
