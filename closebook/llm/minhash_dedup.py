@@ -53,6 +53,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.common import materialise, read
 from closebook.operators.graph import components
+from closebook.session import short_lived_shuffles
 
 COORDINATES = 128
 MATCHES = 86
@@ -414,11 +415,12 @@ def group(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the least id of its group), ``kept``."""
     if not 1 <= width <= WIDEST:
         raise ValueError(f"a shingle has 1 to {WIDEST} words")
-    rows = materialise(sketches(docs, width))
-    sets = materialise(
-        rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-    )
-    parts = linked_sets(sets, docs, width)
+    with short_lived_shuffles(docs.sparkSession):
+        rows = materialise(sketches(docs, width))
+        sets = materialise(
+            rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+        )
+        parts = linked_sets(sets, docs, width)
     named = sets.join(parts, sets["id"] == parts["node"], "left").select("digest", F.coalesce("component", "id").alias("part"))
     own = F.when(F.col("n_shingles") > 0, F.col("part"))
     return (

@@ -127,6 +127,20 @@ def test_few_pairs_shuffle_only_the_signatures_that_they_name(docs, spark):
     assert sorted(map(tuple, found.collect())) == [(1, 0, False), (3, 0, True)]
 
 
+def test_grouping_leaves_no_shuffle_files_of_its_many_jobs(docs, spark):
+    def shuffles():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
+        return set(re.findall(r"shuffle_(\d+)_", blocks))
+
+    base, before = prose(5, 150), shuffles()
+    groups = minhash_dedup.group(docs([base, *[edited(base, i, 0.01) for i in range(6)], prose(6, 150)]), 4)
+    deadline = time.monotonic() + 20  # executors delete in the background
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffles() - before
+    assert [r.component_id for r in groups.orderBy("doc_id").collect()] == [0] * 7 + [7]
+
+
 def test_near_copies_go_by_five_words_and_row_by_row(spark):
     base = prose(7, 200).split()
     apart = " ".join("new" if i in (30, 70, 110, 150, 190) else w for i, w in enumerate(base))  # similarity 0.81 by four words, 0.77 by five
