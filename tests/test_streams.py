@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 from closebook import schemas
+from closebook.session import setting
 from closebook.streaming import dedup, totals
 
 
@@ -68,3 +69,15 @@ def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, scratch):
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
     assert stages and max(s.numTasks for s in stages if s) <= max(few, 8)
     assert [r.lines for r in totals.read_totals(spark, f"{scratch}/totals", ["lines"]).collect()] == [few + 33]
+
+
+def test_monthly_totals_keep_few_states_whatever_the_session_shuffles(spark, scratch):
+    for number, days in enumerate((["20160801", "20160901"], ["20160802"])):
+        land(f"{scratch}/in", number, days)
+        with setting(spark, "spark.sql.shuffle.partitions", "50"):
+            query = totals.start_bond_fee_monthly(spark, f"{scratch}/in", f"{scratch}/totals", f"{scratch}/ckpt")
+            query.awaitTermination()
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == totals.MONTH_PARTITIONS
+    found = {r.month: r.cash_boi_fee for r in totals.read_totals(spark, f"{scratch}/totals", ["month", "cash_boi_fee"]).collect()}
+    assert found == {"201608": Decimal(2), "201609": Decimal(1)}
